@@ -1,0 +1,91 @@
+"""Keyed tables kept as numbered versions, merged by keyed upserts.
+
+A table folder holds ``v=00000``, ``v=00001``, ... each a full copy of the
+table, plus ``ledger-v=NNNNN`` listing the slices merged into that version.
+A merge reads the newest version, folds in the new slice's per-key totals,
+and writes the next version; a slice already in the ledger is skipped, so
+re-running a merge changes nothing.  Readers take the newest version.
+Versions are never rewritten in place, so a failed merge leaves the table
+as it was and can simply be run again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidelog.sources.sinks import write_keyed_table
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers present under ``root`` (committed ones only)."""
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    found = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def _version_path(root: str, version: int) -> str:
+    return f"{root}/v={version:05d}"
+
+
+def _ledger_path(root: str, version: int) -> str:
+    return f"{root}/ledger-v={version:05d}"
+
+
+def write_version(spark: SparkSession, df: DataFrame, root: str, key: Sequence[str],
+                  ledger: Sequence[str]) -> int:
+    done = versions(spark, root)
+    version = (done[-1] + 1) if done else 0
+    spark.createDataFrame([(s,) for s in ledger], "slice string").coalesce(1) \
+        .write.mode("overwrite").parquet(_ledger_path(root, version))
+    write_keyed_table(df, _version_path(root, version), key)
+    return version
+
+
+def read_latest(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    done = versions(spark, root)
+    if not done:
+        raise FileNotFoundError(f"no committed version under {root}")
+    v = done[-1]
+    ledger = [r["slice"] for r in spark.read.parquet(_ledger_path(root, v)).collect()]
+    return spark.read.parquet(_version_path(root, v)), ledger
+
+
+def merge_upserts(spark: SparkSession, root: str, delta: DataFrame, key: Sequence[str],
+                  combine: dict[str, Callable[[Column, Column], Column]],
+                  slice_id: str) -> DataFrame:
+    """Merge per-key totals of one slice into the newest version.
+
+    ``delta`` holds one row per key touched by the slice; ``combine`` says,
+    per value column, how an old and a new total make the merged total.
+    Untouched keys keep their row and new keys are inserted.  A slice whose
+    id is already in the ledger is not merged again.
+    """
+    current, ledger = read_latest(spark, root)
+    if slice_id in ledger:
+        return current
+    old = current.alias("o")
+    new = delta.alias("n")
+    joined = old.join(new, on=list(key), how="full_outer")
+    merged = joined.select(*key, *[
+        F.when(F.col(f"o.{c}").isNull(), F.col(f"n.{c}"))
+         .when(F.col(f"n.{c}").isNull(), F.col(f"o.{c}"))
+         .otherwise(fn(F.col(f"o.{c}"), F.col(f"n.{c}"))).alias(c)
+        for c, fn in combine.items()])
+    write_version(spark, merged, root, key, [*ledger, slice_id])
+    return read_latest(spark, root)[0]
