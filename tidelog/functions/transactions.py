@@ -11,6 +11,8 @@ and ``Z``.  ``name`` is never read.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,12 +86,37 @@ def decode_columns(value: Column) -> dict[str, Column]:
 
 
 def format_instant_ms(ms: Column) -> Column:
-    """ISO-8601 UTC text of epoch milliseconds, the fraction left out at 0."""
-    ts = F.timestamp_millis(ms)
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    """ISO-8601 UTC text of epoch milliseconds, the fraction left out at 0.
+
+    Built from whole days and the time of day, so the session time zone
+    plays no part.
+    """
+    day_ms = F.lit(86_400_000)
+    date = F.date_format(F.date_from_unix_date(F.floor(ms / day_ms).cast("int")), "yyyy-MM-dd")
+    in_day = F.pmod(ms, day_ms)
+    seconds = F.floor(in_day / 1000)
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(seconds / 3600)), two(F.floor(seconds / 60) % 60),
+                        two(seconds % 60))
     millis = F.pmod(ms, F.lit(1000))
-    return F.when(millis == 0, F.concat(whole, F.lit("Z"))).otherwise(
-        F.concat(whole, F.lit("."), F.lpad(millis.cast("string"), 3, "0"), F.lit("Z")))
+    fraction = F.when(millis == 0, F.lit("")).otherwise(
+        F.concat(F.lit("."), F.lpad(millis.cast("string"), 3, "0")))
+    return F.concat(date, F.lit("T"), clock, fraction, F.lit("Z"))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def instant_literal(text: str) -> Column:
+    """A timestamp literal from ISO-8601 UTC text such as ``2026-03-16T00:00:00Z``."""
+    moment = datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc)
+    micros = (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def balance_json(count: Column, balance: Column, time_ms: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import line_tokens, lowercase_text
+from tidelog.functions.transactions import instant_literal
 from tidelog.operators.scan import Running, running, seq_block_width
 from tidelog.operators.sketches import approx_distinct, heavy_hitters
 from tidelog.session import run_folder
@@ -192,7 +193,7 @@ def word_count_upsert_job(spark: SparkSession, tables_dir: str,
     root = run_folder(spark, "word_count_upsert")
     records = distinct_records(read_named_log(spark, tables_dir, TEXT_LINES)
                                .select("seq", "log_time", "value"))
-    cut_ts = F.to_timestamp(F.lit(cut))
+    cut_ts = instant_literal(cut)
     first = word_totals(tokens(records.filter(F.col("log_time") < cut_ts)))
     write_version(spark, first, root, ["word"], ledger=[f"before {cut}"])
     second = word_totals(tokens(records.filter(F.col("log_time") >= cut_ts)))

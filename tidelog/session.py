@@ -25,14 +25,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate logs, checkpoints or result tables put them
-    under this folder, so that on a cluster they land on shared storage.
+    under this folder, so that on a cluster they land on shared storage.  A
+    local-mode session without the setting gets a fresh local folder (one
+    machine is the whole cluster there); a cluster session without it fails.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        value = ensure_checkpoint_dir(spark)
     return value.rstrip("/")
 
 
