@@ -233,9 +233,11 @@ def bank_balance_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bank_balance_without_retries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _raw(spark, tables_dir).filter(F.col("key").isNotNull())
-    rows = with_decoded(raw, keep=("seq", "msg_id", "key"))
-    firsts = first_of_each_message(rows).filter(F.col("reason").isNull())
+    # The first copy of a message is the only one that can count, even when
+    # it has no key or does not decode.
+    rows = with_decoded(_raw(spark, tables_dir), keep=("seq", "msg_id", "key"))
+    firsts = first_of_each_message(rows).filter(
+        F.col("key").isNotNull() & F.col("reason").isNull())
     return balance_records(balance_totals(firsts))
 
 
@@ -280,3 +282,120 @@ def balance_upsert_job(spark: SparkSession, tables_dir: str, cut: str = AS_OF) -
         merge_upserts(spark, root, later, ["key"], combine, slice_id=f"from {cut}")
     table, _ = read_latest(spark, root)
     return balance_records(table)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed logs registered as views under their names.
+
+_DECODED = """
+WITH rec AS (SELECT DISTINCT seq, log_time, msg_id, key, value FROM bank_transactions),
+j AS (SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+                     THEN value END AS obj FROM rec),
+f AS (SELECT *, json_extract(obj, '$.amount') AS a, json_extract(obj, '$.time') AS t,
+             json_extract_string(obj, '$.amount') AS a_text, json_extract_string(obj, '$.time') AS t_text
+      FROM j),
+typed AS (
+  SELECT *,
+    CASE json_type(a)
+      WHEN 'BIGINT' THEN CAST(a AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(a AS BIGINT)
+      WHEN 'DOUBLE' THEN CAST(trunc(CAST(a AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(a_text, '-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?')
+                               THEN CAST(trunc(CAST(a_text AS DOUBLE)) AS BIGINT) ELSE 0 END
+      WHEN 'BOOLEAN' THEN CASE WHEN CAST(a AS BOOLEAN) THEN 1 ELSE 0 END
+      ELSE 0 END AS amount,
+    CASE WHEN json_type(t) = 'VARCHAR'
+          AND regexp_full_match(t_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?Z')
+          AND TRY_CAST(substr(t_text, 1, 19) AS TIMESTAMP) IS NOT NULL
+         THEN epoch_ms(TRY_CAST(substr(t_text, 1, 19) AS TIMESTAMP))
+              + CASE WHEN substr(t_text, 20, 1) = '.'
+                     THEN CAST(rpad(regexp_extract(t_text, '\\.([0-9]+)Z', 1), 3, '0')[1:3] AS BIGINT)
+                     ELSE 0 END
+    END AS time_ms
+  FROM f),
+classified AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN obj IS NULL THEN 'bad_json'
+         WHEN a IS NULL THEN 'missing_amount'
+         WHEN t IS NULL THEN 'missing_time'
+         WHEN time_ms IS NULL THEN 'bad_time' END AS reason
+  FROM typed WHERE key IS NOT NULL),
+good AS (SELECT seq, log_time, msg_id, key, amount, time_ms FROM classified WHERE reason IS NULL)"""
+
+
+def _iso(ms: str) -> str:
+    return (f"(strftime(make_timestamp(({ms}) * 1000), '%Y-%m-%dT%H:%M:%S') || "
+            f"CASE WHEN ({ms}) % 1000 = 0 THEN '' ELSE '.' || lpad(CAST(({ms}) % 1000 AS VARCHAR), 3, '0') END"
+            f" || 'Z')")
+
+
+def _json(count: str, balance: str, ms: str) -> str:
+    return (f"""'{{"count":' || CAST({count} AS VARCHAR) || ',"balance":' || CAST({balance} AS VARCHAR)"""
+            f""" || ',"time":"' || {_iso(ms)} || '"}}'""")
+
+
+DECODED_TRANSACTIONS_SQL = _DECODED + """
+SELECT seq, key, amount, time_ms FROM good"""
+
+TRANSACTION_REJECTS_SQL = _DECODED + """
+SELECT seq, key, value, reason FROM classified WHERE reason IS NOT NULL"""
+
+REJECT_SUMMARY_SQL = _DECODED + """
+SELECT key, reason, count(*) AS rejects, min(seq) AS first_seq, max(seq) AS last_seq
+FROM classified WHERE reason IS NOT NULL GROUP BY key, reason"""
+
+LANDED_TRANSACTIONS_SQL = _DECODED + """
+SELECT seq, log_time, msg_id, key, amount, time_ms FROM good"""
+
+BALANCES_SQL = _DECODED + f"""
+SELECT key, {_json('count(*)', 'CAST(sum(amount) AS BIGINT)', 'greatest(max(time_ms), 0)')} AS value
+FROM good GROUP BY key"""
+
+BALANCES_AS_OF_SQL = BALANCES_SQL.replace(
+    "FROM bank_transactions)",
+    "FROM bank_transactions WHERE log_time < TIMESTAMPTZ '2026-03-16 00:00:00+00')")
+
+BALANCE_UPDATES_SQL = _DECODED + f""",
+r AS (SELECT seq, key,
+             count(*) OVER w AS c, sum(amount) OVER w AS b, max(time_ms) OVER w AS t
+      FROM good WINDOW w AS (PARTITION BY key ORDER BY seq
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT seq, key, {_json('c', 'CAST(b AS BIGINT)', 'greatest(t, 0)')} AS value FROM r"""
+
+BALANCES_WITHOUT_RETRIES_SQL = _DECODED + f""",
+firsts AS (SELECT * FROM good g WHERE g.msg_id IS NULL OR g.seq =
+             (SELECT min(r.seq) FROM rec r WHERE r.msg_id = g.msg_id))
+SELECT key, {_json('count(*)', 'CAST(sum(amount) AS BIGINT)', 'greatest(max(time_ms), 0)')} AS value
+FROM firsts GROUP BY key"""
+
+RETRY_DEDUP_SQL = """
+WITH rec AS (SELECT DISTINCT seq, msg_id, key, value FROM bank_transactions),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY seq) AS rn FROM rec)
+SELECT seq, msg_id, key, value FROM ranked WHERE msg_id IS NULL OR rn = 1"""
+
+LATE_TRANSACTIONS_SQL = _DECODED + """,
+p AS (SELECT seq, key, time_ms,
+             greatest(coalesce(max(time_ms) OVER (PARTITION BY key ORDER BY seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS prior_ms
+      FROM good)
+SELECT seq, key, time_ms, prior_ms, prior_ms - time_ms AS lag_ms FROM p WHERE time_ms < prior_ms"""
+
+RUNNING_LOW_SQL = _DECODED + """,
+r AS (SELECT seq, key, amount, sum(amount) OVER (PARTITION BY key ORDER BY seq
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS bal FROM good)
+SELECT key, CAST(min(bal) AS BIGINT) AS low_balance, arg_min(seq, (bal, seq)) AS low_seq,
+       CAST(sum(amount) AS BIGINT) AS final_balance
+FROM r GROUP BY key"""
+
+DAILY_SNAPSHOTS_SQL = _DECODED + """,
+d AS (SELECT key, DATE '1970-01-01' + CAST(epoch_us(log_time) // 86400000000 AS INTEGER) AS day,
+             count(*) AS n, sum(amount) AS s, max(time_ms) AS t FROM good GROUP BY ALL)
+SELECT key, day, CAST(sum(n) OVER w AS BIGINT) AS count, CAST(sum(s) OVER w AS BIGINT) AS balance,
+       make_timestamptz(greatest(max(t) OVER w, 0) * 1000) AS time
+FROM d WINDOW w AS (PARTITION BY key ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+TOP_ACCOUNTS_SQL = _DECODED + """,
+t AS (SELECT key, CAST(sum(amount) AS BIGINT) AS balance, count(*) AS count FROM good GROUP BY key)
+SELECT CAST(row_number() OVER (ORDER BY balance DESC, key) AS INTEGER) AS rank, key, balance, count
+FROM t ORDER BY balance DESC, key LIMIT 10"""

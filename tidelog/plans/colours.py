@@ -192,3 +192,62 @@ def distinct_voters_approx_job(spark: SparkSession, tables_dir: str) -> DataFram
     # Copies of a vote add no voter, so the records need no de-duplication.
     records = read_named_log(spark, tables_dir, VOTES).select("seq", "value")
     return distinct_voters(valid_votes(records))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed logs registered as views under their names.
+
+_PARSED_VOTES = """
+WITH rec AS (SELECT DISTINCT seq, log_time, value FROM colour_votes),
+f AS (SELECT seq, log_time, value,
+             CASE WHEN value IS NULL THEN NULL
+                  WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS fields
+      FROM rec),
+parsed AS (
+  SELECT seq, log_time, value,
+         CASE WHEN len(fields) >= 2 THEN lower(replace(fields[1], chr(304), 'i' || chr(775))) END AS user,
+         CASE WHEN len(fields) >= 2 THEN lower(replace(fields[2], chr(304), 'i' || chr(775))) END AS colour,
+         CASE WHEN value IS NULL THEN 'rejected'
+              WHEN strpos(value, ',') > 0 AND len(fields) < 2 THEN 'rejected'
+              WHEN strpos(value, ',') = 0 THEN 'filtered'
+              WHEN lower(fields[2]) IN ('red', 'green', 'blue') THEN 'valid'
+              ELSE 'filtered' END AS status
+  FROM f)"""
+
+PARSED_VOTES_SQL = _PARSED_VOTES + """
+SELECT seq, user, colour, status FROM parsed"""
+
+VOTE_REJECTS_SQL = _PARSED_VOTES + """
+SELECT seq, value, CASE WHEN value IS NULL THEN 'null_value' ELSE 'missing_field' END AS reason
+FROM parsed WHERE status = 'rejected'"""
+
+LANDED_VOTES_SQL = _PARSED_VOTES + """
+SELECT seq, log_time, user, colour FROM parsed WHERE status = 'valid'"""
+
+LATEST_VOTES_SQL = _PARSED_VOTES + """,
+ranked AS (SELECT user, colour, seq, row_number() OVER (PARTITION BY user ORDER BY seq DESC) AS rn
+           FROM parsed WHERE status = 'valid')
+SELECT user, colour, seq FROM ranked WHERE rn = 1"""
+
+COLOUR_COUNTS_SQL = _PARSED_VOTES + """,
+ranked AS (SELECT user, colour, row_number() OVER (PARTITION BY user ORDER BY seq DESC) AS rn
+           FROM parsed WHERE status = 'valid'),
+colours AS (SELECT DISTINCT colour FROM parsed WHERE status = 'valid')
+SELECT c.colour, CAST(count(r.user) AS VARCHAR) AS count
+FROM colours c LEFT JOIN ranked r ON r.colour = c.colour AND r.rn = 1
+GROUP BY c.colour"""
+
+COLOUR_COUNTS_AS_OF_SQL = COLOUR_COUNTS_SQL.replace(
+    "FROM colour_votes)", "FROM colour_votes WHERE log_time < TIMESTAMPTZ '2026-03-16 00:00:00+00')")
+
+COLOUR_UPDATES_SQL = _PARSED_VOTES + """,
+v AS (SELECT seq, user, colour, lag(colour) OVER (PARTITION BY user ORDER BY seq) AS prev
+      FROM parsed WHERE status = 'valid'),
+d AS (SELECT seq, 0 AS sub, prev AS colour, -1 AS delta FROM v WHERE prev IS NOT NULL AND prev <> colour
+      UNION ALL
+      SELECT seq, 1 AS sub, colour, CASE WHEN prev IS NULL OR prev <> colour THEN 1 ELSE 0 END FROM v)
+SELECT seq, CAST(sub AS INTEGER) AS sub, colour,
+       CAST(sum(delta) OVER (PARTITION BY colour ORDER BY seq, sub
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS VARCHAR) AS count
+FROM d"""

@@ -89,3 +89,34 @@ def ingest_user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "is_delete", F.col("value").isNull())
     write_log(kept, f"{out}/profiles")
     return read_written(spark, f"{out}/profiles", kept)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed logs registered as views under their names.
+# DuckDB's max_by skips null values (it would revive deleted users), so the
+# newest record is picked with row_number().
+
+_NEWEST = """
+WITH rec AS (SELECT DISTINCT seq, log_time, key, value FROM user_profiles WHERE key IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM rec)"""
+
+LIVE_PROFILES_SQL = _NEWEST + """
+SELECT key, value, seq FROM ranked WHERE rn = 1 AND value IS NOT NULL"""
+
+COMPACTED_PROFILES_SQL = _NEWEST + """
+SELECT seq, log_time, key, value FROM ranked WHERE rn = 1"""
+
+PROFILE_VERSIONS_SQL = """
+WITH rec AS (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL)
+SELECT key, seq, value, value IS NULL AS is_delete,
+       lead(seq) OVER (PARTITION BY key ORDER BY seq) AS next_seq
+FROM rec"""
+
+DELETED_PROFILES_SQL = _NEWEST + """
+SELECT r.key, r.seq AS deleted_seq,
+       (SELECT count(*) FROM rec x WHERE x.key = r.key AND x.value IS NOT NULL) AS versions
+FROM ranked r WHERE r.rn = 1 AND r.value IS NULL"""
+
+LANDED_PROFILES_SQL = """
+SELECT DISTINCT seq, log_time, key, value, value IS NULL AS is_delete
+FROM user_profiles WHERE key IS NOT NULL"""

@@ -162,3 +162,62 @@ def ingest_user_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame
     kept = records.filter(F.col("value").isNotNull())
     write_log(kept, f"{out}/purchases")
     return read_written(spark, f"{out}/purchases", kept)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed logs registered as views under their names.
+# The as-of profile is an ASOF LEFT JOIN: the profile record with the greatest
+# seq not above the purchase's.
+
+_ASOF = """
+WITH p AS (SELECT DISTINCT seq, key, value FROM user_purchases WHERE value IS NOT NULL),
+r AS (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL),
+a AS (SELECT p.seq, p.key, p.value, r.seq AS profile_seq, r.value AS profile
+      FROM p ASOF LEFT JOIN r ON p.key = r.key AND p.seq >= r.seq)"""
+
+_FORMAT = """'Purchase=' || value || ',UserInfo=' || coalesce('[' || profile || ']', 'null')"""
+
+ENRICHED_ASOF_SQL = _ASOF + f"""
+SELECT seq, key, {_FORMAT} AS value, profile IS NOT NULL AS matched FROM a"""
+
+ENRICHED_ASOF_LEFT_SQL = _ASOF + f"""
+SELECT seq, key, {_FORMAT} AS value FROM a"""
+
+ENRICHED_ASOF_INNER_SQL = _ASOF + f"""
+SELECT seq, key, {_FORMAT} AS value FROM a WHERE profile IS NOT NULL"""
+
+UNMATCHED_PURCHASES_SQL = _ASOF + """
+SELECT seq, key, CASE WHEN key IS NULL THEN 'null_key'
+                      WHEN profile_seq IS NULL THEN 'no_profile_yet'
+                      ELSE 'deleted' END AS reason
+FROM a WHERE profile IS NULL"""
+
+_FINAL = """
+WITH p AS (SELECT DISTINCT seq, key, value FROM user_purchases WHERE value IS NOT NULL),
+rec AS (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM rec),
+live AS (SELECT key, value FROM ranked WHERE rn = 1 AND value IS NOT NULL)"""
+
+ENRICHED_FINAL_LEFT_SQL = _FINAL + """
+SELECT p.seq, p.key, 'Purchase=' || p.value || ',UserInfo=' || coalesce('[' || l.value || ']', 'null') AS value
+FROM p LEFT JOIN live l ON p.key = l.key"""
+
+ENRICHED_FINAL_INNER_SQL = _FINAL + """
+SELECT p.seq, p.key, 'Purchase=' || p.value || ',UserInfo=[' || l.value || ']' AS value
+FROM p JOIN live l ON p.key = l.key"""
+
+ENRICHMENT_DRIFT_SQL = _ASOF.replace("WITH p AS", "WITH live AS (SELECT key, value FROM ("
+                                     "SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn "
+                                     "FROM (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL)"
+                                     ") WHERE rn = 1 AND value IS NOT NULL),\np AS") + """
+SELECT a.seq, a.key, a.profile AS asof_profile, l.value AS final_profile
+FROM a LEFT JOIN live l ON a.key = l.key
+WHERE a.profile IS DISTINCT FROM l.value"""
+
+PURCHASES_PER_USER_SQL = """
+SELECT key, count(*) AS purchases
+FROM (SELECT DISTINCT seq, key, value FROM user_purchases)
+WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key"""
+
+LANDED_PURCHASES_SQL = """
+SELECT DISTINCT seq, log_time, key, value FROM user_purchases WHERE value IS NOT NULL"""

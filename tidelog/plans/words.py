@@ -202,3 +202,54 @@ def word_count_upsert_job(spark: SparkSession, tables_dir: str,
                       slice_id=f"from {cut}")
     table, _ = read_latest(spark, root)
     return table.select("word", F.col("n").cast("string").alias("count"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed logs registered as views under their
+# names; tests compare the jobs above with them.  DuckDB lower-cases U+0130
+# to a bare 'i', so it is mapped to 'i' + U+0307 first, as the Unicode default
+# full case mapping does.
+
+_TOKENS_OF_V = """CASE WHEN v = '' OR regexp_matches(v, '^[^A-Za-z0-9_]+[A-Za-z0-9_]')
+       THEN list_prepend('', regexp_extract_all(v, '[A-Za-z0-9_]+'))
+       ELSE regexp_extract_all(v, '[A-Za-z0-9_]+') END"""
+
+_LINE_TOKEN_LISTS = f"""
+WITH rec AS (SELECT DISTINCT seq, value FROM text_lines WHERE value IS NOT NULL),
+low AS (SELECT seq, lower(replace(value, chr(304), 'i' || chr(775))) AS v FROM rec)
+SELECT seq, {_TOKENS_OF_V} AS words FROM low"""
+
+LINE_TOKEN_LISTS_SQL = _LINE_TOKEN_LISTS
+
+LINE_TOKENS_SQL = f"""
+WITH lists AS ({_LINE_TOKEN_LISTS})
+SELECT seq, CAST(unnest(range(len(words))) AS INTEGER) AS pos, unnest(words) AS word FROM lists"""
+
+WORD_TOTALS_SQL = f"""
+WITH toks AS ({LINE_TOKENS_SQL})
+SELECT word, CAST(count(*) AS VARCHAR) AS count FROM toks GROUP BY word"""
+
+WORD_RUNNING_COUNTS_SQL = f"""
+WITH toks AS ({LINE_TOKENS_SQL})
+SELECT seq, pos, word,
+       CAST(row_number() OVER (PARTITION BY word ORDER BY seq, pos) AS VARCHAR) AS count
+FROM toks"""
+
+TOP_WORDS_SQL = f"""
+WITH toks AS ({LINE_TOKENS_SQL}),
+n AS (SELECT word, count(*) AS c FROM toks GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY c DESC, word) AS INTEGER) AS rank, word, c AS count
+FROM n ORDER BY c DESC, word LIMIT 100"""
+
+DOCUMENT_WORD_TOTALS_SQL = f"""
+WITH low AS (SELECT doc_id AS seq, lower(replace(text, chr(304), 'i' || chr(775))) AS v
+             FROM documents WHERE text IS NOT NULL),
+lists AS (SELECT seq, {_TOKENS_OF_V} AS words FROM low)
+SELECT word, CAST(count(*) AS VARCHAR) AS count
+FROM (SELECT unnest(words) AS word FROM lists) GROUP BY word"""
+
+LOWERCASE_LINES_SQL = """
+SELECT DISTINCT seq, key, lower(replace(value, chr(304), 'i' || chr(775))) AS value FROM text_lines"""
+
+LANDED_LINES_SQL = """
+SELECT DISTINCT seq, log_time, key, value FROM text_lines WHERE value IS NOT NULL"""

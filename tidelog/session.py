@@ -45,9 +45,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Set ``spark.checkpoint.dir`` to a fresh local folder when it is unset.
+    """Give a local session a fresh checkpoint folder when it has none.
 
-    For local runs and tests only; on a cluster the setting comes from the
+    For local runs and tests only; on a cluster the folder comes from the
     cluster configuration and is left alone.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or \
@@ -55,9 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     folder = tempfile.mkdtemp(prefix="tidelog-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir()
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -73,8 +72,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8,
-                  app_name: str = "tidelog") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "tidelog",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session configured like the library expects (tests, CLI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -83,6 +82,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", os.environ.get("TIDELOG_DRIVER_MEMORY", "8g"))
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
