@@ -1,0 +1,147 @@
+"""Replaying a landed table as a stream, and running streaming queries.
+
+``land_slices`` writes a table's rows as ordered slices of ``seq``, one file
+per slice, each written after the previous one, so that a file source with
+``maxFilesPerTrigger=1`` delivers them as micro-batches in log order.  A
+query run with ``trigger(availableNow=True)`` processes what has landed and
+stops; running it again after more slices have landed is a restart from the
+checkpoint.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
+
+
+def slice_bounds(frames: Sequence[DataFrame], slices: int, order: str = "seq") -> list[int]:
+    """``slices + 1`` boundaries of equal-width ``order`` ranges covering all frames."""
+    lo = hi = None
+    for df in frames:
+        row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+        if row["lo"] is not None:
+            lo = row["lo"] if lo is None else min(lo, row["lo"])
+            hi = row["hi"] if hi is None else max(hi, row["hi"])
+    if lo is None:
+        return [0, 1]
+    width = max(1, -(-(hi - lo + 1) // slices))
+    return [lo + i * width for i in range(slices)] + [hi + 1]
+
+
+def land_slices(df: DataFrame, folder: str, bounds: Sequence[int], first: int, last: int,
+                order: str = "seq") -> None:
+    """Append slices ``first`` to ``last - 1`` of ``df`` to ``folder``, in order.
+
+    Every slice becomes exactly one file, empty slices included, so two
+    tables landed with the same bounds stay aligned batch for batch.
+    """
+    for i in range(first, last):
+        part = df.filter((F.col(order) >= F.lit(bounds[i])) & (F.col(order) < F.lit(bounds[i + 1])))
+        part.sortWithinPartitions(order).coalesce(1).write.mode("append").parquet(folder)
+
+
+def read_slices(spark: SparkSession, folder: str, schema: T.StructType,
+                files_per_batch: int = 1) -> DataFrame:
+    """The landed slices as a stream, ``files_per_batch`` slices per micro-batch."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(folder))
+
+
+def run_available(writer: DataStreamWriter) -> None:
+    """Process everything available now, then stop (a bounded run)."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        if query.isActive:
+            query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def upsert_batches(folder: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function publishing each batch's changed rows.
+
+    Batch ``N`` goes to ``folder/batch_id=N``, overwritten whole, so a batch
+    replayed after a failure leaves the same files.
+    """
+    key = list(key)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.hint("rebalance", *key).write.mode("overwrite")
+         .parquet(f"{folder}/batch_id={batch_id}"))
+    return publish
+
+
+def fan_out_batches(outputs: dict[str, Callable[[DataFrame], DataFrame]],
+                    folder: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing several outputs from one read.
+
+    The batch is cached once and each output is written to
+    ``folder/<name>/batch_id=N``, overwritten whole (idempotent on replay).
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, shape in outputs.items():
+                shape(batch).write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+    return publish
+
+
+def latest_upserts(spark: SparkSession, folder: str, key: Sequence[str],
+                   schema: T.StructType) -> DataFrame:
+    """Read upserts published by ``upsert_batches`` as a table: per key, the
+    row of the highest batch."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(full).parquet(folder)
+    others = [c for c in schema.fieldNames() if c not in key]
+    return (rows.groupBy(*key)
+            .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
+            .select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]))
+
+
+def appended(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read an append log written by the file sink (committed files only)."""
+    return spark.read.schema(schema).parquet(folder)
+
+
+class Replay:
+    """Landed logs replayed as streams, in two phases with a restart between.
+
+    ``phases()`` lands the first half of the slices, yields, lands the rest
+    and yields again; queries run with ``run_available`` inside the loop
+    therefore stop after the first half and restart from their checkpoints.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, logs: dict[str, DataFrame],
+                 slices: int = 4) -> None:
+        self.spark = spark
+        self.root = root
+        self.logs = logs
+        self.slices = slices
+        self.bounds = slice_bounds(list(logs.values()), slices)
+
+    def source(self, name: str) -> str:
+        return f"{self.root}/landed/{name}"
+
+    def stream(self, name: str, files_per_batch: int = 1) -> DataFrame:
+        return read_slices(self.spark, self.source(name), self.logs[name].schema, files_per_batch)
+
+    def checkpoint(self, query: str) -> str:
+        return f"{self.root}/checkpoints/{query}"
+
+    def output(self, name: str) -> str:
+        return f"{self.root}/out/{name}"
+
+    def phases(self):
+        cuts = [0, max(1, self.slices // 2), self.slices]
+        for first, last in zip(cuts, cuts[1:]):
+            for name, df in self.logs.items():
+                land_slices(df, self.source(name), self.bounds, first, last)
+            yield first

@@ -1,0 +1,195 @@
+"""Per-key state for ``applyInPandasWithState``.
+
+Each factory returns a function of ``(key, batches, state)`` that Spark calls
+once per key and micro-batch.  A key's rows can arrive in several pandas
+chunks and in any order within the batch, so each function concatenates and
+sorts them by log position before folding them into the stored state.  The
+functions are closures over pandas and numpy only, so they travel to the
+executors by value.
+
+Order-sensitive streams are fed in log order; rows at or below the position
+the state last saw are copies of records already applied and are skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+GROUP_STATE_NONE = "NoTimeout"
+
+
+def running_count() -> Callable:
+    """Per word: the running count after each token, ``seq, pos, word, n``.
+
+    State: ``(count, last_seq, last_pos)``.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def fold(key, batches: Iterator, state):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.drop_duplicates(["seq", "pos"]).sort_values(["seq", "pos"])
+        count, last_seq, last_pos = state.get if state.exists else (0, None, None)
+        if last_seq is not None:
+            pdf = pdf[(pdf["seq"] > last_seq) | ((pdf["seq"] == last_seq) & (pdf["pos"] > last_pos))]
+        if pdf.empty:
+            return
+        n = count + np.arange(1, len(pdf) + 1, dtype="int64")
+        state.update((int(n[-1]), int(pdf["seq"].iloc[-1]), int(pdf["pos"].iloc[-1])))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pos": pdf["pos"].to_numpy(),
+                            "word": key[0], "n": n})
+    return fold
+
+
+def colour_changes() -> Callable:
+    """Per user: the colour-count deltas each valid vote causes.
+
+    Output ``seq, sub, colour, delta``: a change gives ``sub 0`` -1 on the old
+    colour and ``sub 1`` +1 on the new one, a first vote only the +1, and a
+    repeat of the current colour a single 0.  State: ``(last_seq, colour)``.
+    """
+    import pandas as pd
+
+    def fold(key, batches: Iterator, state):
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["seq"]).sort_values("seq")
+        last_seq, current = state.get if state.exists else (None, None)
+        if last_seq is not None:
+            pdf = pdf[pdf["seq"] > last_seq]
+        if pdf.empty:
+            return
+        seqs, subs, colours, deltas = [], [], [], []
+        for seq, colour in zip(pdf["seq"].tolist(), pdf["colour"].tolist()):
+            if current is not None and current != colour:
+                seqs.append(seq); subs.append(0); colours.append(current); deltas.append(-1)
+            seqs.append(seq); subs.append(1); colours.append(colour)
+            deltas.append(0 if current == colour else 1)
+            current = colour
+        state.update((int(pdf["seq"].iloc[-1]), current))
+        yield pd.DataFrame({"seq": seqs, "sub": subs, "colour": colours, "delta": deltas})
+    return fold
+
+
+def running_sum() -> Callable:
+    """Per colour: the count after each delta, ``seq, sub, colour, n``.
+
+    State: ``(count, last_seq, last_sub)``.
+    """
+    import pandas as pd
+
+    def fold(key, batches: Iterator, state):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.drop_duplicates(["seq", "sub"]).sort_values(["seq", "sub"])
+        count, last_seq, last_sub = state.get if state.exists else (0, None, None)
+        if last_seq is not None:
+            pdf = pdf[(pdf["seq"] > last_seq) | ((pdf["seq"] == last_seq) & (pdf["sub"] > last_sub))]
+        if pdf.empty:
+            return
+        n = count + pdf["delta"].cumsum().to_numpy()
+        state.update((int(n[-1]), int(pdf["seq"].iloc[-1]), int(pdf["sub"].iloc[-1])))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "sub": pdf["sub"].to_numpy(),
+                            "colour": key[0], "n": n})
+    return fold
+
+
+def running_balance() -> Callable:
+    """Per account: totals after each transaction, ``seq, key, count, balance, time_ms``.
+
+    State: ``(count, balance, time_ms, last_seq)``; time starts at the epoch.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def fold(key, batches: Iterator, state):
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["seq"]).sort_values("seq")
+        count, balance, time_ms, last_seq = state.get if state.exists else (0, 0, 0, None)
+        if last_seq is not None:
+            pdf = pdf[pdf["seq"] > last_seq]
+        if pdf.empty:
+            return
+        counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
+        balances = balance + pdf["amount"].astype("int64").cumsum().to_numpy()
+        times = np.maximum.accumulate(np.maximum(pdf["time_ms"].astype("int64").to_numpy(), time_ms))
+        state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(pdf["seq"].iloc[-1])))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "key": key[0], "count": counts,
+                            "balance": balances, "time_ms": times})
+    return fold
+
+
+def first_message() -> Callable:
+    """Per message id: pass the first record, drop every later copy.
+
+    Rows without a message id are passed and leave no state.  State: the
+    seq of the record passed.
+    """
+    import pandas as pd
+
+    def fold(key, batches: Iterator, state):
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        with_id = pdf[pdf["msg_id"].notna()]
+        out = [pdf[pdf["msg_id"].isna()].drop_duplicates(["seq"])]
+        if not with_id.empty and not state.exists:
+            first = with_id.iloc[:1]
+            state.update((int(first["seq"].iloc[0]),))
+            out.append(first)
+        result = pd.concat(out, ignore_index=True)
+        if not result.empty:
+            yield result[["seq", "msg_id", "key", "value"]]
+    return fold
+
+
+def latest_value() -> Callable:
+    """Per key: upserts and deletes of a changelog, ``key, value, seq, is_delete``.
+
+    A record newer than the state replaces it and is emitted; a tombstone is
+    emitted as a delete and removes the key's state.  State: ``(seq, value)``.
+    """
+    import pandas as pd
+
+    def fold(key, batches: Iterator, state):
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["seq"]).sort_values("seq")
+        last_seq = state.get[0] if state.exists else None
+        if last_seq is not None:
+            pdf = pdf[pdf["seq"] > last_seq]
+        if pdf.empty:
+            return
+        newest = pdf.iloc[-1]
+        value = newest["value"]
+        deleted = value is None or (isinstance(value, float) and pd.isna(value))
+        if deleted:
+            state.remove()
+        else:
+            state.update((int(newest["seq"]), value))
+        yield pd.DataFrame({"key": [key[0]], "value": [None if deleted else value],
+                            "seq": [int(newest["seq"])], "is_delete": [bool(deleted)]})
+    return fold
+
+
+def enrich_in_order() -> Callable:
+    """Per user: each purchase with the profile current at its seq.
+
+    Rows are profile records (``side`` 0) and purchases (``side`` 1), applied
+    in ``(seq, side)`` order; a tombstone removes the user's state.  Output
+    ``seq, key, value, profile`` (profile null when there is none).  State:
+    the current profile.
+    """
+    import pandas as pd
+
+    def fold(key, batches: Iterator, state):
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "side"])
+        profile = state.get[0] if state.exists else None
+        seqs, values, profiles = [], [], []
+        for side, seq, value in zip(pdf["side"].tolist(), pdf["seq"].tolist(), pdf["value"].tolist()):
+            if side == 0:
+                profile = value if isinstance(value, str) else None
+            else:
+                seqs.append(seq)
+                values.append(value)
+                profiles.append(profile)
+        if key[0] is not None:
+            if profile is None:
+                state.remove()
+            else:
+                state.update((profile,))
+        if seqs:
+            yield pd.DataFrame({"seq": seqs, "key": key[0], "value": values, "profile": profiles})
+    return fold
