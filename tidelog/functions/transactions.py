@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 # JSON allows space, tab, CR and LF around values.
-JSON_OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+JSON_WHITESPACE = " \t\r\n"
 
 REJECT_REASONS = ("null_value", "bad_json", "missing_amount", "missing_time", "bad_time")
 
@@ -45,44 +45,52 @@ def parse_instant_ms(text: Column) -> Column:
                   F.unix_seconds(seconds) * F.lit(1000) + fraction_ms)
 
 
-def decode_columns(value: Column) -> dict[str, Column]:
-    """amount, time_ms and reject reason of a transaction payload."""
-    parsed = F.try_parse_json(value)
-    is_object = (
-        parsed.isNotNull()
-        & value.rlike(JSON_OBJECT_SHAPE)
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-    )
-    amount_v = F.variant_get(parsed, "$.amount", "variant")
-    time_v = F.variant_get(parsed, "$.time", "variant")
-    amount_type = F.schema_of_variant(amount_v)
-    time_type = F.schema_of_variant(time_v)
-
-    amount_text = F.try_variant_get(amount_v, "$", "string")
-    from_text = F.when(
-        amount_text.rlike(NUMBER_TEXT),
-        amount_text.try_cast("decimal(38,18)").try_cast("bigint"))
+def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``amount``, ``time_ms`` and ``reason`` (null when the payload
+    decodes) for the JSON text in column ``value``.
+
+    The work is split into projections that each name their result: the
+    JSON is parsed once and its fields fetched once, however many of the
+    outputs use them (one fused expression would repeat the parse per use).
+    """
+    parsed = df.select("*", F.try_parse_json(F.col(value)).alias("_json"))
+    # A parsed value is one whole object when the text, without the JSON
+    # whitespace around it, opens with '{' and closes with '}' (the parser
+    # accepts and ignores text after the first value).
+    bare = F.trim(F.col(value), F.lit(JSON_WHITESPACE))
+    is_object = F.col("_json").isNotNull() & bare.startswith("{") & bare.endswith("}")
+    fields = parsed.select(
+        "*", is_object.alias("_object"),
+        F.variant_get(F.col("_json"), "$.amount", "variant").alias("_amount"),
+        F.variant_get(F.col("_json"), "$.time", "variant").alias("_time"))
+    typed = fields.select(
+        "*", F.schema_of_variant(F.col("_amount")).alias("_amount_type"),
+        F.when(F.schema_of_variant(F.col("_time")) == "STRING",
+               F.try_variant_get(F.col("_time"), "$", "string")).alias("_time_text"))
+    amount_text = F.try_variant_get(F.col("_amount"), "$", "string")
+    kind = F.col("_amount_type")
     amount = (
-        F.when(amount_type.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
-               | amount_type.startswith("DECIMAL"),
-               F.try_variant_get(amount_v, "$", "bigint"))
-        .when(amount_type == "STRING", from_text)
-        .when(amount_type == "BOOLEAN",
-              F.when(F.try_variant_get(amount_v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
+        F.when(kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
+               | kind.startswith("DECIMAL"),
+               F.try_variant_get(F.col("_amount"), "$", "bigint"))
+        .when(kind == "STRING", F.when(
+            amount_text.rlike(NUMBER_TEXT),
+            amount_text.try_cast("decimal(38,18)").try_cast("bigint")))
+        .when(kind == "BOOLEAN",
+              F.when(F.try_variant_get(F.col("_amount"), "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
     )
-    amount = F.coalesce(amount.cast("bigint"), F.lit(0).cast("bigint"))
-
-    time_text = F.when(time_type == "STRING", F.try_variant_get(time_v, "$", "string"))
-    time_ms = parse_instant_ms(time_text)
-
+    decoded = typed.select(
+        "*", F.coalesce(amount.cast("bigint"), F.lit(0).cast("bigint")).alias("amount"),
+        parse_instant_ms(F.col("_time_text")).alias("time_ms"))
     reason = (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(~is_object, F.lit("bad_json"))
-        .when(amount_v.isNull(), F.lit("missing_amount"))
-        .when(time_v.isNull(), F.lit("missing_time"))
-        .when(time_ms.isNull(), F.lit("bad_time"))
+        F.when(F.col(value).isNull(), F.lit("null_value"))
+        .when(~F.col("_object"), F.lit("bad_json"))
+        .when(F.col("_amount").isNull(), F.lit("missing_amount"))
+        .when(F.col("_time").isNull(), F.lit("missing_time"))
+        .when(F.col("time_ms").isNull(), F.lit("bad_time"))
     )
-    return {"amount": amount, "time_ms": time_ms, "reason": reason}
+    out = decoded.select("*", reason.alias("reason"))
+    return out.drop("_json", "_object", "_amount", "_time", "_amount_type", "_time_text")
 
 
 def format_instant_ms(ms: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct(col: Column | str, relative_error: float = 0.004) -> Column:
+def approx_distinct(col: Column | str, relative_error: float = 0.007) -> Column:
     """HyperLogLog++ estimate of the number of distinct non-null values."""
     c = F.col(col) if isinstance(col, str) else col
     return F.approx_count_distinct(c, rsd=relative_error).cast("double")

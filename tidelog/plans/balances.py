@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.transactions import (balance_json, decode_columns, instant_literal,
+from tidelog.functions.transactions import (balance_json, decode_payloads, instant_literal,
                                             utc_day)
 from tidelog.operators.scan import Running, running, seq_block_width
 from tidelog.operators.sketches import approx_quantiles
@@ -37,9 +37,8 @@ AS_OF = "2026-03-16T00:00:00Z"
 def with_decoded(records: DataFrame, keep: tuple[str, ...] = ("seq", "key")) -> DataFrame:
     """``keep`` columns plus ``amount``, ``time_ms`` and ``reason`` (null when
     the payload decodes)."""
-    d = decode_columns(F.col("value"))
-    return records.select(*keep, d["amount"].alias("amount"), d["time_ms"].alias("time_ms"),
-                          d["reason"].alias("reason"))
+    return decode_payloads(records.select(*keep, "value")).select(
+        *keep, "amount", "time_ms", "reason")
 
 
 def decoded(records: DataFrame, keep: tuple[str, ...] = ("seq", "key")) -> DataFrame:
@@ -50,10 +49,11 @@ def decoded(records: DataFrame, keep: tuple[str, ...] = ("seq", "key")) -> DataF
 
 def rejects(records: DataFrame) -> DataFrame:
     """``seq, key, value, reason`` of non-null-key records that do not decode."""
-    d = decode_columns(F.col("value"))
-    rows = records.filter(F.col("key").isNotNull()).select(
-        "seq", "key", "value", d["reason"].alias("reason"))
-    return distinct_records(rows.filter(F.col("reason").isNotNull()))
+    rows = decode_payloads(records.filter(F.col("key").isNotNull()).select("seq", "key", "value"))
+    # Filter after the de-duplication: an aggregate stops the filter from
+    # being pushed into (and repeating) the decoding projections.
+    return distinct_records(rows).filter(F.col("reason").isNotNull()) \
+        .select("seq", "key", "value", "reason")
 
 
 def reject_summary(reject_rows: DataFrame) -> DataFrame:

@@ -41,9 +41,27 @@ def log_path(tables_dir: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, path: str,
-             schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
-    """Read a landed log with its declared schema (no inference)."""
-    return spark.read.schema(schema).parquet(path)
+             schema: T.StructType = RECORD_SCHEMA, spread: bool = True) -> DataFrame:
+    """Read a landed log with its declared schema (no inference).
+
+    With ``spread`` the scan is spread over the session's cores when it
+    yields fewer splits than that (see ``spread_scan``).
+    """
+    df = spark.read.schema(schema).parquet(path)
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A log landed as a few unsplittable files (one row group each) would
+    otherwise decode and tokenize in a few tasks.  A large log has many
+    splits and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_named_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
