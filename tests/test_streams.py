@@ -1,0 +1,50 @@
+"""Each streaming job, replayed in micro-batches with a stop and restart,
+ends with exactly the rows of its batch counterpart."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.conftest import spark_rows
+from tidelog.plans import balances, colours, profiles, purchases, words
+from tidelog.sources.logs import read_records
+from tidelog.streaming import balances as balance_streams
+from tidelog.streaming import colours as colour_streams
+from tidelog.streaming import profiles as profile_streams
+from tidelog.streaming import words as word_streams
+
+
+def _balance_state_batch(spark, folder):
+    records = read_records(spark, folder, balances.TRANSACTIONS, ["seq", "key", "value"])
+    return balances.balance_state(balances.balance_totals(balances.decoded(records)))
+
+
+PAIRS = [
+    (word_streams.word_count_stream_job, words.word_count_job),
+    (word_streams.word_count_updates_stream_job, words.word_count_updates_job),
+    (colour_streams.favourite_colour_stream_job, colours.favourite_colour_job),
+    (colour_streams.favourite_colour_updates_stream_job, colours.favourite_colour_updates_job),
+    (colour_streams.latest_vote_per_user_stream_job, colours.latest_vote_per_user_job),
+    (balance_streams.bank_balance_stream_job, balances.bank_balance_job),
+    (balance_streams.bank_balance_updates_stream_job, balances.bank_balance_updates_job),
+    (balance_streams.balance_state_job, _balance_state_batch),
+    (balance_streams.transaction_dedup_stream_job, balances.transaction_retry_dedup_job),
+    (profile_streams.live_profiles_stream_job, profiles.live_profiles_job),
+    (profile_streams.enrich_purchases_stream_job, purchases.enrich_purchases_job),
+    (profile_streams.purchases_final_profile_stream_job, purchases.purchases_final_profile_left_job),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("stream_job,batch_job", PAIRS, ids=[p[0].__name__ for p in PAIRS])
+def test_stream_equals_batch(spark, tables, stream_job, batch_job, scale):
+    folder = tables(scale)
+    want_df = batch_job(spark, folder)
+    got_df = stream_job(spark, folder)
+    assert sorted(got_df.columns) == sorted(want_df.columns)
+    columns = want_df.columns
+    got = spark_rows(got_df.select(*[F.col(c) for c in columns]), columns)
+    want = spark_rows(want_df, columns)
+    assert len(got) == len(want)
+    assert got == want
