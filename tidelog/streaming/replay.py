@@ -63,16 +63,20 @@ def run_available(writer: DataStreamWriter) -> None:
         raise query.exception()
 
 
-def upsert_batches(folder: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def upsert_batches(folder: str, key: Sequence[str],
+                   shape: Callable[[DataFrame], DataFrame] | None = None
+                   ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function publishing each batch's changed rows.
 
     Batch ``N`` goes to ``folder/batch_id=N``, overwritten whole, so a batch
-    replayed after a failure leaves the same files.
+    replayed after a failure leaves the same files.  ``shape`` turns the
+    batch into the rows to write (all of them by default).
     """
     key = list(key)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.hint("rebalance", *key).write.mode("overwrite")
+        rows = shape(batch) if shape is not None else batch
+        (rows.hint("rebalance", *key).write.mode("overwrite")
          .parquet(f"{folder}/batch_id={batch_id}"))
     return publish
 

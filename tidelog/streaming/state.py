@@ -18,6 +18,32 @@ from collections.abc import Callable, Iterator
 GROUP_STATE_NONE = "NoTimeout"
 
 
+def _frame(batches: Iterator):
+    """The key's rows of this micro-batch as one pandas frame."""
+    import pandas as pd
+
+    chunks = list(batches)
+    return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+
+
+def _ordered(*columns):
+    """Sort parallel numpy arrays by the columns (first is the major key)
+    and drop exact repeats of the ordering position (copies of a record)."""
+    import numpy as np
+
+    order = np.lexsort(columns[::-1])
+    cols = [c[order] for c in columns]
+    if len(order) > 1:
+        fresh = np.ones(len(order), dtype=bool)
+        same = np.ones(len(order) - 1, dtype=bool)
+        for c in cols:
+            same &= c[1:] == c[:-1]
+        fresh[1:] = ~same
+        if not fresh.all():
+            return order[fresh], [c[fresh] for c in cols]
+    return order, cols
+
+
 def running_count() -> Callable:
     """Per word: the running count after each token, ``seq, pos, word, n``.
 
@@ -27,17 +53,18 @@ def running_count() -> Callable:
     import pandas as pd
 
     def fold(key, batches: Iterator, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates(["seq", "pos"]).sort_values(["seq", "pos"])
-        count, last_seq, last_pos = state.get if state.exists else (0, None, None)
-        if last_seq is not None:
-            pdf = pdf[(pdf["seq"] > last_seq) | ((pdf["seq"] == last_seq) & (pdf["pos"] > last_pos))]
-        if pdf.empty:
+        pdf = _frame(batches)
+        _, (seq, pos) = _ordered(pdf["seq"].to_numpy(), pdf["pos"].to_numpy())
+        count = 0
+        if state.exists:
+            count, last_seq, last_pos = state.get
+            after = (seq > last_seq) | ((seq == last_seq) & (pos > last_pos))
+            seq, pos = seq[after], pos[after]
+        if len(seq) == 0:
             return
-        n = count + np.arange(1, len(pdf) + 1, dtype="int64")
-        state.update((int(n[-1]), int(pdf["seq"].iloc[-1]), int(pdf["pos"].iloc[-1])))
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pos": pdf["pos"].to_numpy(),
-                            "word": key[0], "n": n})
+        n = np.arange(count + 1, count + len(seq) + 1, dtype="int64")
+        state.update((int(n[-1]), int(seq[-1]), int(pos[-1])))
+        yield pd.DataFrame({"seq": seq, "pos": pos, "word": key[0], "n": n})
     return fold
 
 
@@ -51,20 +78,23 @@ def colour_changes() -> Callable:
     import pandas as pd
 
     def fold(key, batches: Iterator, state):
-        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["seq"]).sort_values("seq")
+        pdf = _frame(batches)
+        order, (seq,) = _ordered(pdf["seq"].to_numpy())
+        colour = pdf["colour"].to_numpy()[order]
         last_seq, current = state.get if state.exists else (None, None)
         if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
-        if pdf.empty:
+            after = seq > last_seq
+            seq, colour = seq[after], colour[after]
+        if len(seq) == 0:
             return
         seqs, subs, colours, deltas = [], [], [], []
-        for seq, colour in zip(pdf["seq"].tolist(), pdf["colour"].tolist()):
-            if current is not None and current != colour:
-                seqs.append(seq); subs.append(0); colours.append(current); deltas.append(-1)
-            seqs.append(seq); subs.append(1); colours.append(colour)
-            deltas.append(0 if current == colour else 1)
-            current = colour
-        state.update((int(pdf["seq"].iloc[-1]), current))
+        for s, c in zip(seq.tolist(), colour.tolist()):
+            if current is not None and current != c:
+                seqs.append(s); subs.append(0); colours.append(current); deltas.append(-1)
+            seqs.append(s); subs.append(1); colours.append(c)
+            deltas.append(0 if current == c else 1)
+            current = c
+        state.update((int(seq[-1]), current))
         yield pd.DataFrame({"seq": seqs, "sub": subs, "colour": colours, "delta": deltas})
     return fold
 
@@ -74,20 +104,23 @@ def running_sum() -> Callable:
 
     State: ``(count, last_seq, last_sub)``.
     """
+    import numpy as np
     import pandas as pd
 
     def fold(key, batches: Iterator, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates(["seq", "sub"]).sort_values(["seq", "sub"])
-        count, last_seq, last_sub = state.get if state.exists else (0, None, None)
-        if last_seq is not None:
-            pdf = pdf[(pdf["seq"] > last_seq) | ((pdf["seq"] == last_seq) & (pdf["sub"] > last_sub))]
-        if pdf.empty:
+        pdf = _frame(batches)
+        order, (seq, sub) = _ordered(pdf["seq"].to_numpy(), pdf["sub"].to_numpy())
+        delta = pdf["delta"].to_numpy()[order]
+        count = 0
+        if state.exists:
+            count, last_seq, last_sub = state.get
+            after = (seq > last_seq) | ((seq == last_seq) & (sub > last_sub))
+            seq, sub, delta = seq[after], sub[after], delta[after]
+        if len(seq) == 0:
             return
-        n = count + pdf["delta"].cumsum().to_numpy()
-        state.update((int(n[-1]), int(pdf["seq"].iloc[-1]), int(pdf["sub"].iloc[-1])))
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "sub": pdf["sub"].to_numpy(),
-                            "colour": key[0], "n": n})
+        n = count + np.cumsum(delta, dtype="int64")
+        state.update((int(n[-1]), int(seq[-1]), int(sub[-1])))
+        yield pd.DataFrame({"seq": seq, "sub": sub, "colour": key[0], "n": n})
     return fold
 
 
@@ -100,43 +133,25 @@ def running_balance() -> Callable:
     import pandas as pd
 
     def fold(key, batches: Iterator, state):
-        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["seq"]).sort_values("seq")
+        pdf = _frame(batches)
+        order, (seq,) = _ordered(pdf["seq"].to_numpy())
+        amount = pdf["amount"].to_numpy(dtype="int64")[order]
+        moment = pdf["time_ms"].to_numpy(dtype="int64")[order]
         count, balance, time_ms, last_seq = state.get if state.exists else (0, 0, 0, None)
         if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
-        if pdf.empty:
+            after = seq > last_seq
+            seq, amount, moment = seq[after], amount[after], moment[after]
+        if len(seq) == 0:
             return
-        counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
-        balances = balance + pdf["amount"].astype("int64").cumsum().to_numpy()
-        times = np.maximum.accumulate(np.maximum(pdf["time_ms"].astype("int64").to_numpy(), time_ms))
-        state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(pdf["seq"].iloc[-1])))
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "key": key[0], "count": counts,
+        counts = np.arange(count + 1, count + len(seq) + 1, dtype="int64")
+        balances = balance + np.cumsum(amount, dtype="int64")
+        times = np.maximum.accumulate(np.maximum(moment, time_ms))
+        state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(seq[-1])))
+        yield pd.DataFrame({"seq": seq, "key": key[0], "count": counts,
                             "balance": balances, "time_ms": times})
     return fold
 
 
-def first_message() -> Callable:
-    """Per message id: pass the first record, drop every later copy.
-
-    Rows without a message id are passed and leave no state.  State: the
-    seq of the record passed.
-    """
-    import pandas as pd
-
-    def fold(key, batches: Iterator, state):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        with_id = pdf[pdf["msg_id"].notna()]
-        out = [pdf[pdf["msg_id"].isna()].drop_duplicates(["seq"])]
-        if not with_id.empty and not state.exists:
-            first = with_id.iloc[:1]
-            state.update((int(first["seq"].iloc[0]),))
-            out.append(first)
-        result = pd.concat(out, ignore_index=True)
-        if not result.empty:
-            yield result[["seq", "msg_id", "key", "value"]]
-    return fold
-
-
 def latest_value() -> Callable:
     """Per key: upserts and deletes of a changelog, ``key, value, seq, is_delete``.
 
@@ -146,21 +161,20 @@ def latest_value() -> Callable:
     import pandas as pd
 
     def fold(key, batches: Iterator, state):
-        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["seq"]).sort_values("seq")
-        last_seq = state.get[0] if state.exists else None
-        if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
-        if pdf.empty:
+        pdf = _frame(batches)
+        seqs = pdf["seq"].to_numpy()
+        newest = int(seqs.argmax())
+        seq = int(seqs[newest])
+        if state.exists and seq <= state.get[0]:
             return
-        newest = pdf.iloc[-1]
-        value = newest["value"]
-        deleted = value is None or (isinstance(value, float) and pd.isna(value))
+        value = pdf["value"].iloc[newest]
+        deleted = not isinstance(value, str)
         if deleted:
             state.remove()
         else:
-            state.update((int(newest["seq"]), value))
+            state.update((seq, value))
         yield pd.DataFrame({"key": [key[0]], "value": [None if deleted else value],
-                            "seq": [int(newest["seq"])], "is_delete": [bool(deleted)]})
+                            "seq": [seq], "is_delete": [deleted]})
     return fold
 
 
@@ -175,21 +189,24 @@ def enrich_in_order() -> Callable:
     import pandas as pd
 
     def fold(key, batches: Iterator, state):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "side"])
+        pdf = _frame(batches)
+        order, (seq, side) = _ordered(pdf["seq"].to_numpy(), pdf["side"].to_numpy())
+        values = pdf["value"].to_numpy()[order]
         profile = state.get[0] if state.exists else None
-        seqs, values, profiles = [], [], []
-        for side, seq, value in zip(pdf["side"].tolist(), pdf["seq"].tolist(), pdf["value"].tolist()):
-            if side == 0:
+        seqs, bought, profiles = [], [], []
+        for sd, sq, value in zip(side.tolist(), seq.tolist(), values.tolist()):
+            if sd == 0:
                 profile = value if isinstance(value, str) else None
             else:
-                seqs.append(seq)
-                values.append(value)
+                seqs.append(sq)
+                bought.append(value)
                 profiles.append(profile)
         if key[0] is not None:
             if profile is None:
-                state.remove()
+                if state.exists:
+                    state.remove()
             else:
                 state.update((profile,))
         if seqs:
-            yield pd.DataFrame({"seq": seqs, "key": key[0], "value": values, "profile": profiles})
+            yield pd.DataFrame({"seq": seqs, "key": key[0], "value": bought, "profile": profiles})
     return fold
