@@ -20,6 +20,17 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Settings the streaming jobs start their queries with: state in RocksDB
+# (spills to local disk instead of living on the executor heap), commits that
+# write a changelog instead of a full snapshot, and no extra micro-batches
+# without data (none of the jobs emits on watermark progress alone).
+STREAMING_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -59,6 +70,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def use_streaming_defaults(spark: SparkSession) -> SparkSession:
+    """Apply ``STREAMING_DEFAULTS`` to the session (a setting the deployment
+    has locked is left as it is).  A query keeps the state settings it was
+    first started with, as recorded in its checkpoint."""
+    for key, value in STREAMING_DEFAULTS.items():
+        try:
+            spark.conf.set(key, value)
+        except Exception:
+            pass
+    return spark
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_DEFAULTS.items():
         if key.startswith("spark.sql.streaming.stateStore"):
@@ -85,7 +108,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
-    for key, value in SESSION_DEFAULTS.items():
+    for key, value in {**SESSION_DEFAULTS, **STREAMING_DEFAULTS}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidelog.session import use_streaming_defaults
+
 
 def slice_bounds(frames: Sequence[DataFrame], slices: int, order: str = "seq") -> list[int]:
     """``slices + 1`` boundaries of equal-width ``order`` ranges covering all frames."""
@@ -125,7 +127,7 @@ class Replay:
 
     def __init__(self, spark: SparkSession, root: str, logs: dict[str, DataFrame],
                  slices: int = 4) -> None:
-        self.spark = spark
+        self.spark = use_streaming_defaults(spark)
         self.root = root
         self.logs = logs
         self.slices = slices
