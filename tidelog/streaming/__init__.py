@@ -9,6 +9,7 @@ through a sink that tolerates replays:
   into ``batch_id=N`` folders, overwritten whole when a batch is replayed, and
   read back as "newest row per key".
 
-``tidelog.streaming.replay`` lands a table as ordered slices so that a batch
-job's input can be replayed as a stream with restarts in between.
+Every job is a ``run_*`` function that processes what has landed in its
+input folders since the last run and stops, and a ``read_*`` function for its
+result (``tidelog.streaming.runs``).
 """
