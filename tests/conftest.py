@@ -74,6 +74,6 @@ def spark_rows(df, columns) -> list[tuple]:
 def duck_rows(tables_dir: str, sql: str, columns) -> list[tuple]:
     con = duck(tables_dir)
     try:
-        return arrow_rows(con.execute(sql).to_arrow_table(), columns)
+        return arrow_rows(con.sql(sql).to_arrow_table(), columns)
     finally:
         con.close()

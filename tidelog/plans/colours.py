@@ -147,8 +147,13 @@ def ingest_colour_votes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _keyed_vote_log(spark: SparkSession, tables_dir: str, out: str,
                     columns=("seq", "value")) -> DataFrame:
-    """Write valid votes keyed by user to an intermediate log and read it back."""
-    records = _records(spark, tables_dir, columns)
+    """Write valid votes keyed by user to an intermediate log and read it back.
+
+    The jobs reading this log keep each user's newest vote, which copies of
+    a record (equal rows at the same seq) cannot change, so the votes skip
+    the de-duplication shuffle; the quarantine keeps one row per record.
+    """
+    records = read_named_log(spark, tables_dir, VOTES).select(*columns)
     write_quarantine(vote_rejects(_records(spark, tables_dir)), f"{out}/quarantine")
     votes = valid_votes(records, keep=tuple(c for c in columns if c != "value"))
     write_keyed_table(votes, f"{out}/votes_by_user", ["user"])
@@ -166,9 +171,9 @@ def favourite_colour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def favourite_colour_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    records = distinct_records(read_named_log(spark, tables_dir, VOTES)
-                               .filter(F.col("log_time") < instant_literal(as_of))
-                               .select("seq", "value"))
+    # Newest vote per user only: copies of a record need not be removed.
+    records = read_named_log(spark, tables_dir, VOTES) \
+        .filter(F.col("log_time") < instant_literal(as_of)).select("seq", "value")
     return colour_counts(valid_votes(records))
 
 

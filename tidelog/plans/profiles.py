@@ -45,11 +45,17 @@ def versions(changelog: DataFrame, width: int | None = None) -> DataFrame:
 
 
 def deleted(changelog: DataFrame) -> DataFrame:
-    """``key, deleted_seq, versions`` of users whose newest record is a tombstone."""
+    """``key, deleted_seq, versions`` of users whose newest record is a tombstone.
+
+    ``versions`` counts distinct seqs of live values, so copies of a record
+    count once without a de-duplication pass over the whole log: only the
+    key and seq of live records reach the distinct aggregation.
+    """
     per_key = changelog.filter(F.col("key").isNotNull()).groupBy("key").agg(
-        F.max_by(F.struct("value"), F.col("seq")).alias("_last"),
-        F.max("seq").alias("deleted_seq"), F.count("value").alias("versions"))
-    return per_key.filter(F.col("_last.value").isNull()).select("key", "deleted_seq", "versions")
+        F.max_by(F.col("value").isNull(), F.col("seq")).alias("_deleted"),
+        F.max("seq").alias("deleted_seq"),
+        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("seq"))).alias("versions"))
+    return per_key.filter(F.col("_deleted")).select("key", "deleted_seq", "versions")
 
 
 def _changelog(spark: SparkSession, tables_dir: str,
@@ -57,14 +63,25 @@ def _changelog(spark: SparkSession, tables_dir: str,
     return distinct_records(read_named_log(spark, tables_dir, PROFILES).select(*columns))
 
 
+def _newest_first(spark: SparkSession, tables_dir: str,
+                  columns=("seq", "key", "value")) -> DataFrame:
+    """The changelog for jobs that keep only each key's newest record.
+
+    Copies of a record are the same row with the same seq, so they cannot
+    change which record is newest: these jobs skip the de-duplication
+    shuffle and go straight to the per-key partial aggregate.
+    """
+    return read_named_log(spark, tables_dir, PROFILES).select(*columns)
+
+
 def live_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live_profiles(_changelog(spark, tables_dir))
+    return live_profiles(_newest_first(spark, tables_dir))
 
 
 def compact_profile_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the changelog into a new folder and read the compacted log."""
     out = run_folder(spark, "compact_profile_log")
-    log = compacted(_changelog(spark, tables_dir, ("seq", "log_time", "key", "value")))
+    log = compacted(_newest_first(spark, tables_dir, ("seq", "log_time", "key", "value")))
     write_log(log, f"{out}/profiles")
     return read_written(spark, f"{out}/profiles", log)
 
@@ -76,7 +93,7 @@ def profile_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deleted_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deleted(_changelog(spark, tables_dir))
+    return deleted(_newest_first(spark, tables_dir))
 
 
 def ingest_user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

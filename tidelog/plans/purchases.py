@@ -95,6 +95,13 @@ def _profiles(spark: SparkSession, tables_dir: str, columns=("seq", "key", "valu
     return distinct_records(read_named_log(spark, tables_dir, PROFILES).select(*columns))
 
 
+def _final_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live profile table.  Copies of a profile record cannot change
+    which record is a key's newest, so the changelog is read without the
+    de-duplication shuffle."""
+    return live_profiles(read_named_log(spark, tables_dir, PROFILES).select("seq", "key", "value"))
+
+
 def _width(spark: SparkSession, tables_dir: str) -> int | None:
     seqs = read_named_log(spark, tables_dir, PURCHASES).select("seq").unionByName(
         read_named_log(spark, tables_dir, PROFILES).select("seq"))
@@ -102,8 +109,11 @@ def _width(spark: SparkSession, tables_dir: str) -> int | None:
 
 
 def _asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchases_as_of(_purchases(spark, tables_dir), _profiles(spark, tables_dir),
-                           _width(spark, tables_dir))
+    # Purchases are kept once per seq; copies of a profile record are equal
+    # rows at the same position, so they cannot change which version is
+    # current and the profile log skips the de-duplication shuffle.
+    profiles = read_named_log(spark, tables_dir, PROFILES).select("seq", "key", "value")
+    return purchases_as_of(_purchases(spark, tables_dir), profiles, _width(spark, tables_dir))
 
 
 def enrich_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,17 +140,17 @@ def purchases_without_profile_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def enrichment_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drift(_asof(spark, tables_dir), live_profiles(_profiles(spark, tables_dir)))
+    return drift(_asof(spark, tables_dir), _final_profiles(spark, tables_dir))
 
 
 def purchases_final_profile_left_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched_with_final(_purchases(spark, tables_dir),
-                               live_profiles(_profiles(spark, tables_dir)), how="left")
+                               _final_profiles(spark, tables_dir), how="left")
 
 
 def purchases_final_profile_inner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched_with_final(_purchases(spark, tables_dir),
-                               live_profiles(_profiles(spark, tables_dir)), how="inner")
+                               _final_profiles(spark, tables_dir), how="inner")
 
 
 def purchases_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:
