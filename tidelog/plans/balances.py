@@ -24,7 +24,7 @@ from tidelog.operators.scan import Running, running, seq_block_width
 from tidelog.operators.sketches import approx_quantiles
 from tidelog.session import run_folder
 from tidelog.sources.logs import distinct_records, read_named_log
-from tidelog.sources.sinks import read_written, write_keyed_table, write_log, write_quarantine
+from tidelog.sources.sinks import read_written, write_keyed_table
 from tidelog.sources.versioned import merge_upserts, read_latest, write_version
 
 TRANSACTIONS = "bank_transactions"
@@ -202,22 +202,47 @@ def transaction_retry_dedup_job(spark: SparkSession, tables_dir: str) -> DataFra
     return first_of_each_message(_raw(spark, tables_dir).select("seq", "msg_id", "key", "value"))
 
 
+LANDED_COLUMNS = ("seq", "log_time", "msg_id", "key", "amount", "time_ms")
+
+
+def land_transactions(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the log once and land it: typed records and the quarantine.
+
+    Records with a non-null key are decoded, kept once per seq, and written
+    in one pass to ``folder`` split by ``status``: ``status=typed`` holds
+    ``seq, log_time, msg_id, key, amount, time_ms`` of the records that
+    decode, ``status=rejected`` the others with their value and reason.
+    The JSON is parsed once for both outputs.  Returns the two tables read
+    back from the folder.
+    """
+    rows = with_decoded(raw.filter(F.col("key").isNotNull()),
+                        keep=("seq", "log_time", "msg_id", "key", "value"))
+    rejected = F.col("reason").isNotNull()
+    landed = distinct_records(rows.select(
+        *LANDED_COLUMNS[:4], F.when(rejected, F.col("value")).alias("value"),
+        "amount", "time_ms", "reason",
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("typed")).alias("status")))
+    landed.sortWithinPartitions("seq").write.mode("overwrite").partitionBy("status").parquet(folder)
+    written = raw.sparkSession.read.schema(landed.schema).parquet(folder)
+    typed = written.filter(F.col("status") == "typed").select(*LANDED_COLUMNS)
+    quarantine = written.filter(F.col("status") == "rejected") \
+        .select("seq", "log_time", "msg_id", "key", "value", "reason")
+    return typed, quarantine
+
+
 def ingest_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land decoded transactions once per record; rejects go to a quarantine."""
-    out = run_folder(spark, "ingest_transactions")
-    raw = _raw(spark, tables_dir)
-    write_quarantine(rejects(raw), f"{out}/quarantine")
-    typed = decoded(raw, keep=("seq", "log_time", "msg_id", "key"))
-    write_log(typed, f"{out}/transactions")
-    return read_written(spark, f"{out}/transactions", typed)
+    typed, _ = land_transactions(_raw(spark, tables_dir), run_folder(spark, "ingest_transactions"))
+    return typed
 
 
 def bank_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the balance table keyed by account, rejects quarantined."""
+    """Publish the balance table keyed by account: land the log once
+    (typed records and the quarantine of rejects), then fold the typed
+    records per account and write the table keyed by account."""
     out = run_folder(spark, "bank_balance")
-    raw = _raw(spark, tables_dir)
-    write_quarantine(rejects(raw), f"{out}/quarantine")
-    table = balance_records(balance_totals(decoded(raw)))
+    typed, _ = land_transactions(_raw(spark, tables_dir), f"{out}/landed")
+    table = balance_records(balance_totals(typed))
     write_keyed_table(table, f"{out}/balances", ["key"])
     return read_written(spark, f"{out}/balances", table)
 
