@@ -50,21 +50,21 @@ def test_tokens(spark, line, expected):
 
 
 def test_word_count_accumulates_and_folds_case(spark):
-    lines = log(spark, [(0, None, "testing Kafka Streams"), (1, None, "testing Kafka again"),
-                        (1, None, "testing Kafka again"), (2, "src", None)])
+    lines = log(spark, [(0, None, "testing Spark Streams"), (1, None, "testing Spark again"),
+                        (1, None, "testing Spark again"), (2, "src", None)])
     # Copies of seq 1 count once: the jobs keep one row per seq first.
     once = lines.dropDuplicates(["seq"])
     got = [(r["word"], r["count"]) for r in words.word_count_updates(once).orderBy("seq", "pos").collect()]
-    assert got == [("testing", "1"), ("kafka", "1"), ("streams", "1"),
-                   ("testing", "2"), ("kafka", "2"), ("again", "1")]
+    assert got == [("testing", "1"), ("spark", "1"), ("streams", "1"),
+                   ("testing", "2"), ("spark", "2"), ("again", "1")]
     assert rows_of(words.word_count(once), "word", "count") == [
-        ("again", "1"), ("kafka", "2"), ("streams", "1"), ("testing", "2")]
+        ("again", "1"), ("spark", "2"), ("streams", "1"), ("testing", "2")]
 
 
 def test_word_count_updates_in_one_line(spark):
-    lines = log(spark, [(0, None, "KAFKA kafka Kafka")])
+    lines = log(spark, [(0, None, "SPARK spark Spark")])
     got = [(r["word"], r["count"]) for r in words.word_count_updates(lines).orderBy("seq", "pos").collect()]
-    assert got == [("kafka", "1"), ("kafka", "2"), ("kafka", "3")]
+    assert got == [("spark", "1"), ("spark", "2"), ("spark", "3")]
 
 
 def test_word_count_updates_two_level_equals_one_level(spark):
@@ -80,8 +80,8 @@ def test_word_count_updates_two_level_equals_one_level(spark):
 
 def test_favourite_colour_sample(spark):
     votes = colours.valid_votes(log(spark, [
-        (0, None, "stephane,blue"), (1, None, "john,green"),
-        (2, None, "stephane,red"), (3, None, "alice,red")]))
+        (0, None, "ana,blue"), (1, None, "eli,green"),
+        (2, None, "ana,red"), (3, None, "kai,red")]))
     assert rows_of(colours.colour_counts(votes), "colour", "count") == [
         ("blue", "0"), ("green", "1"), ("red", "2")]
     got = [(r["colour"], r["count"]) for r in
@@ -116,6 +116,7 @@ def test_favourite_colour_edge_cases(spark):
 # ---------------------------------------------------------------- balances
 
 def _tx(name, amount, time):
+    """A made-up transaction payload."""
     return '{"name":"%s","amount":%s,"time":"%s"}' % (name, amount, time)
 
 
@@ -145,6 +146,7 @@ def test_balances_fold_in_any_order(spark):
     assert late == [(3, 1712534405123, 1712534405123 - 1712530800000), (4, 0, 1000)]
 
 
+# Made-up payloads, some deliberately broken (truncated JSON, bad times).
 @pytest.mark.parametrize("payload,amount,reason", [
     ('{"amount":12,"time":"2024-04-08T00:00:00Z"}', 12, None),
     ('{"amount":"12","time":"2024-04-08T00:00:00Z"}', 12, None),
@@ -191,13 +193,16 @@ def test_retries_count_once(spark):
 
 # ---------------------------------------------------------------- profiles and purchases
 
+# Made-up users and opaque profile and purchase texts.  The cases: a known
+# user, an unknown one, an updated profile, a purchase before the profile
+# exists, and a deleted user.
 ENRICHER = [
-    ("profiles", 0, "john", "profile1"), ("purchases", 1, "john", "b1"),
-    ("purchases", 2, "bob", "b2"), ("profiles", 3, "john", "profile2"),
-    ("purchases", 4, "john", "b3"), ("purchases", 5, "kim", "b4"),
-    ("profiles", 6, "kim", "profile3"), ("purchases", 7, "kim", "b5"),
-    ("profiles", 8, "kim", None), ("profiles", 9, "alice", "profile4"),
-    ("profiles", 10, "alice", None), ("purchases", 11, "alice", "b6"),
+    ("profiles", 0, "ann", "profile1"), ("purchases", 1, "ann", "b1"),
+    ("purchases", 2, "ben", "b2"), ("profiles", 3, "ann", "profile2"),
+    ("purchases", 4, "ann", "b3"), ("purchases", 5, "cy", "b4"),
+    ("profiles", 6, "cy", "profile3"), ("purchases", 7, "cy", "b5"),
+    ("profiles", 8, "cy", None), ("profiles", 9, "dee", "profile4"),
+    ("profiles", 10, "dee", None), ("purchases", 11, "dee", "b6"),
     # Odd rows: a null-key purchase, an empty live profile, a profile and a
     # purchase at the same seq (the profile applies first).
     ("purchases", 12, None, "b7"), ("profiles", 13, "eve", ""), ("purchases", 14, "eve", "b8"),
@@ -231,7 +236,7 @@ def test_enrichment_as_of(spark):
 def test_enrichment_with_final_table(spark):
     purchases_log, profiles_log = _enricher_logs(spark)
     final = profiles.live_profiles(profiles_log)
-    assert rows_of(final, "key", "value") == [("eve", ""), ("john", "profile2"), ("zed", "p9")]
+    assert rows_of(final, "key", "value") == [("ann", "profile2"), ("eve", ""), ("zed", "p9")]
     left = rows_of(purchases.enriched_with_final(purchases_log, final), "seq", "value")
     assert left == [(1, "Purchase=b1,UserInfo=[profile2]"), (2, "Purchase=b2,UserInfo=null"),
                     (4, "Purchase=b3,UserInfo=[profile2]"), (5, "Purchase=b4,UserInfo=null"),
@@ -244,9 +249,9 @@ def test_compaction_keeps_tombstones_and_the_table(spark):
     _, profiles_log = _enricher_logs(spark)
     compacted = compact_log(profiles_log)
     assert rows_of(compacted, "key", "seq", "value") == [
-        ("alice", 10, None), ("eve", 13, ""), ("john", 3, "profile2"), ("kim", 8, None),
+        ("ann", 3, "profile2"), ("cy", 8, None), ("dee", 10, None), ("eve", 13, ""),
         ("zed", 15, "p9")]
     assert rows_of(profiles.live_profiles(compacted), "key", "value", "seq") == \
         rows_of(profiles.live_profiles(profiles_log), "key", "value", "seq")
     assert rows_of(profiles.deleted(profiles_log), "key", "deleted_seq", "versions") == [
-        ("alice", 10, 1), ("kim", 8, 1)]
+        ("cy", 8, 1), ("dee", 10, 1)]
