@@ -73,18 +73,20 @@ def colour_deltas(votes: DataFrame, width: int | None = None) -> DataFrame:
 
     A user's previous colour comes from a running "last" per user.  A change
     gives ``sub 0`` -1 on the old colour and ``sub 1`` +1 on the new; a first
-    vote only the +1; a repeat of the current colour a single 0.
+    vote only the +1; a repeat of the current colour a single 0.  Both rows
+    come from one pass over the votes (one window, then ``inline``).
     """
     block = None if width is None else F.floor(F.col("seq") / F.lit(width))
     prev = running(votes.select("seq", "user", "colour"), ["user"], ["seq"],
                    [Running("previous", "last", "colour", inclusive=False)], block=block)
-    lowered = prev.filter(F.col("previous").isNotNull() & (F.col("previous") != F.col("colour"))) \
-        .select("seq", F.lit(0).alias("sub"), F.col("previous").alias("colour"),
-                F.lit(-1).cast("bigint").alias("delta"))
-    raised = prev.select("seq", F.lit(1).alias("sub"), "colour", F.when(
-        F.col("previous").isNull() | (F.col("previous") != F.col("colour")), F.lit(1))
-        .otherwise(F.lit(0)).cast("bigint").alias("delta"))
-    return lowered.unionByName(raised)
+    changed = F.col("previous").isNotNull() & (F.col("previous") != F.col("colour"))
+    raised = F.struct(F.lit(1).alias("sub"), F.col("colour").alias("colour"),
+                      F.when(F.col("previous").isNull() | changed, F.lit(1)).otherwise(F.lit(0))
+                      .cast("bigint").alias("delta"))
+    lowered = F.struct(F.lit(0).alias("sub"), F.col("previous").alias("colour"),
+                       F.lit(-1).cast("bigint").alias("delta"))
+    rows = F.when(changed, F.array(lowered, raised)).otherwise(F.array(raised))
+    return prev.select("seq", F.inline(rows))
 
 
 def colour_updates(votes: DataFrame, width: int | None = None) -> DataFrame:
