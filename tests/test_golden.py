@@ -255,3 +255,8 @@ def test_compaction_keeps_tombstones_and_the_table(spark):
         rows_of(profiles.live_profiles(profiles_log), "key", "value", "seq")
     assert rows_of(profiles.deleted(profiles_log), "key", "deleted_seq", "versions") == [
         ("cy", 8, 1), ("dee", 10, 1)]
+
+
+def test_distinct_estimate_counts_the_empty_token(spark):
+    lines = log(spark, [(0, None, "...a.."), (1, None, ""), (2, None, "a b"), (3, None, None)])
+    assert words.distinct_words_estimate(lines).first()["distinct_words"] == 3.0

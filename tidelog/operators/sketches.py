@@ -1,7 +1,8 @@
 """Bounded-memory summaries: distinct counts, heavy hitters, quantiles.
 
-The distinct count and quantiles use Spark's built-in HyperLogLog++ and
-Greenwald-Khanna aggregates, which merge partial sketches map-side.  Heavy
+The distinct count uses Spark's built-in DataSketches HLL aggregate and the
+quantiles its Greenwald-Khanna aggregate; both merge partial sketches
+map-side.  Heavy
 hitters use the classic two-pass scheme: every partition keeps a
 Misra-Gries summary of ``capacity`` counters (pandas, per Arrow batch), whose
 union is a bounded candidate set holding every value that reaches
@@ -19,10 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct(col: Column | str, relative_error: float = 0.007) -> Column:
-    """HyperLogLog++ estimate of the number of distinct non-null values."""
+def approx_distinct(col: Column | str, lg_config_k: int = 16) -> Column:
+    """HyperLogLog estimate of the number of distinct non-null values.
+
+    A DataSketches HLL sketch with ``2 ** lg_config_k`` buckets (relative
+    standard error about ``1.04 / sqrt(2 ** lg_config_k)``, 0.4% at the
+    default); partial sketches of a fixed size merge map-side.  The sketch
+    skips empty strings, so every value is prefixed with one character
+    first, which keeps distinct values distinct and counts ``''`` too.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.approx_count_distinct(c, rsd=relative_error).cast("double")
+    keyed = F.concat(F.lit("#"), c.cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k)).cast("double")
 
 
 def approx_quantiles(col: Column | str, probabilities: Sequence[float],

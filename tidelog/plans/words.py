@@ -78,7 +78,7 @@ def top_words(lines: DataFrame, limit: int = 100) -> DataFrame:
 
 
 def distinct_words_estimate(lines: DataFrame) -> DataFrame:
-    """``distinct_words``: HyperLogLog++ estimate of the distinct tokens.
+    """``distinct_words``: HyperLogLog estimate of the distinct tokens.
 
     Copies of a line add no new word, so this needs no de-duplication and
     no shuffle: partial sketches merge in one final task.
