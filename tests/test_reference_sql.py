@@ -65,3 +65,14 @@ def test_job_equals_reference_sql(spark, tables, job, sql, scale):
     want = duck_rows(folder, sql, columns)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_balance_state_sql_renders_the_balances(spark, tables, scale):
+    # The typed state and the published JSON are two renderings of one fold.
+    folder = tables(scale)
+    state = duck_rows(folder, balances.BALANCE_STATE_SQL, ["key", "count", "balance", "time"])
+    records = balances.balance_records(spark.createDataFrame(
+        [(k, c, b, t // 1000) for k, c, b, t in state],
+        "key string, count bigint, balance bigint, time_ms bigint"))
+    assert spark_rows(records, ["key", "value"]) == duck_rows(folder, balances.BALANCES_SQL, ["key", "value"])

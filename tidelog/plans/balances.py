@@ -377,6 +377,11 @@ BALANCES_SQL = _DECODED + f"""
 SELECT key, {_json('count(*)', 'CAST(sum(amount) AS BIGINT)', 'greatest(max(time_ms), 0)')} AS value
 FROM good GROUP BY key"""
 
+BALANCE_STATE_SQL = _DECODED + """
+SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,
+       make_timestamp(greatest(max(time_ms), 0) * 1000) AS time
+FROM good GROUP BY key"""
+
 BALANCES_AS_OF_SQL = BALANCES_SQL.replace(
     "FROM bank_transactions)",
     "FROM bank_transactions WHERE log_time < TIMESTAMPTZ '2026-03-16 00:00:00+00')")
