@@ -260,3 +260,17 @@ def test_compaction_keeps_tombstones_and_the_table(spark):
 def test_distinct_estimate_counts_the_empty_token(spark):
     lines = log(spark, [(0, None, "...a.."), (1, None, ""), (2, None, "a b"), (3, None, None)])
     assert words.distinct_words_estimate(lines).first()["distinct_words"] == 3.0
+
+
+def test_as_processed_enrichment_does_not_depend_on_blocks(spark, tables):
+    from tests.conftest import spark_rows
+    from tidelog.sources.logs import read_records
+
+    folder = tables("odd")
+    cols = ("seq", "log_time", "key", "value")
+    bought = read_records(spark, folder, "user_purchases", list(cols)).filter("value IS NOT NULL")
+    changes = read_records(spark, folder, "user_profiles", list(cols))
+    columns = ["seq", "key", "value", "matched"]
+    whole = spark_rows(purchases.as_processed(bought, changes), columns)
+    for width_us in (3_600_000_000, 777_000_000):
+        assert spark_rows(purchases.as_processed(bought, changes, width_us=width_us), columns) == whole

@@ -68,18 +68,24 @@ def enriched_with_final(purchases: DataFrame, final: DataFrame, how: str = "left
 
 
 def as_processed(purchases: DataFrame, profiles: DataFrame,
-                 visibility_lag_ms: int = 2000, width: int | None = None) -> DataFrame:
+                 visibility_lag_ms: int = 2000, width_us: int | None = None) -> DataFrame:
     """Enrichment as a live job with a separately loaded profile copy behaves.
 
     The copy applies a profile change ``visibility_lag_ms`` after the log
     accepted it, and a purchase is enriched when the log accepts it, so a
     change landing just before a purchase may not be seen yet.  Positions
-    are log-time microseconds; ties go to the profile.
+    are log-time microseconds, then seq; ties go to the profile.
+    ``width_us`` cuts log time into blocks of that many microseconds for
+    the two-level running aggregate (``None``: one block).
     """
     lag_us = visibility_lag_ms * 1000
-    p = purchases.select(F.unix_micros("log_time").alias("_at"), "seq", "key", "value")
-    v = profiles.select((F.unix_micros("log_time") + F.lit(lag_us)).alias("_at"), "key", "value")
-    found = asof_lookup(p, v, order="_at", width=width, found_as="profile")
+    # Position: visibility time, then seq, so changes visible at the same
+    # microsecond apply in log order.
+    p = purchases.select(F.struct(F.unix_micros("log_time").alias("at"), F.col("seq")).alias("_at"),
+                         "seq", "key", "value")
+    v = profiles.select(F.struct((F.unix_micros("log_time") + F.lit(lag_us)).alias("at"),
+                                 F.col("seq")).alias("_at"), "key", "value")
+    found = asof_lookup(p, v, order="_at", width=width_us, block_field="at", found_as="profile")
     return found.select("seq", "key", format_enrichment(F.col("value"), F.col("profile")).alias("value"),
                         (F.col("_state") == "found").alias("matched"))
 
@@ -159,8 +165,13 @@ def purchases_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_purchases_as_processed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    times = read_named_log(spark, tables_dir, PURCHASES).select("log_time").unionByName(
+        read_named_log(spark, tables_dir, PROFILES).select("log_time"))
+    width_us = seq_block_width(times.select(F.unix_micros("log_time").alias("at")),
+                               ROWS_PER_BLOCK, order="at")
     return as_processed(_purchases(spark, tables_dir, ("seq", "log_time", "key", "value")),
-                        _profiles(spark, tables_dir, ("seq", "log_time", "key", "value")))
+                        _profiles(spark, tables_dir, ("seq", "log_time", "key", "value")),
+                        width_us=width_us)
 
 
 def ingest_user_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
