@@ -23,7 +23,7 @@ from tidelog.operators.scan import Running, running, seq_block_width
 from tidelog.operators.sketches import approx_distinct
 from tidelog.session import run_folder
 from tidelog.sources.logs import distinct_records, read_named_log
-from tidelog.sources.sinks import read_written, write_keyed_table, write_log, write_quarantine
+from tidelog.sources.sinks import read_written, write_keyed_table, write_quarantine
 from tidelog.sources.tables import latest_per_key
 
 VOTES = "colour_votes"
