@@ -93,3 +93,27 @@ def test_asof_lookup_matches_brute_force(spark, events, width):
         else:
             want = ("found", history[-1][1])
         assert got[seq] == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(partitions=st.integers(1, 13), salt=st.integers(0, 1000))
+def test_results_do_not_depend_on_partitioning(spark, tables, partitions, salt):
+    from tests.conftest import spark_rows
+    from tidelog.plans import balances, colours, words
+    from tidelog.sources.logs import read_named_log
+
+    folder = tables("odd")
+
+    def shuffled(name):
+        return read_named_log(spark, folder, name).repartition(
+            partitions, F.xxhash64(F.col("seq") + F.lit(salt)))
+
+    lines = shuffled("text_lines").dropDuplicates(["seq"])
+    assert spark_rows(words.word_count_updates(lines, 97), ["seq", "pos", "word", "count"]) == \
+        spark_rows(words.word_count_updates_job(spark, folder), ["seq", "pos", "word", "count"])
+    votes = colours.valid_votes(shuffled("colour_votes").dropDuplicates(["seq"]))
+    assert spark_rows(colours.colour_counts(votes), ["colour", "count"]) == \
+        spark_rows(colours.favourite_colour_job(spark, folder), ["colour", "count"])
+    rows = balances.decoded(shuffled("bank_transactions"))
+    assert spark_rows(balances.balance_records(balances.balance_totals(rows)), ["key", "value"]) == \
+        spark_rows(balances.bank_balance_job(spark, folder), ["key", "value"])
