@@ -99,31 +99,6 @@ def colour_changes() -> Callable:
     return fold
 
 
-def running_sum() -> Callable:
-    """Per colour: the count after each delta, ``seq, sub, colour, n``.
-
-    State: ``(count, last_seq, last_sub)``.
-    """
-    import numpy as np
-    import pandas as pd
-
-    def fold(key, batches: Iterator, state):
-        pdf = _frame(batches)
-        order, (seq, sub) = _ordered(pdf["seq"].to_numpy(), pdf["sub"].to_numpy())
-        delta = pdf["delta"].to_numpy()[order]
-        count = 0
-        if state.exists:
-            count, last_seq, last_sub = state.get
-            after = (seq > last_seq) | ((seq == last_seq) & (sub > last_sub))
-            seq, sub, delta = seq[after], sub[after], delta[after]
-        if len(seq) == 0:
-            return
-        n = count + np.cumsum(delta, dtype="int64")
-        state.update((int(n[-1]), int(seq[-1]), int(sub[-1])))
-        yield pd.DataFrame({"seq": seq, "sub": sub, "colour": key[0], "n": n})
-    return fold
-
-
 def running_balance() -> Callable:
     """Per account: totals after each transaction, ``seq, key, count, balance, time_ms``.
 
