@@ -296,11 +296,13 @@ def balance_upsert_job(spark: SparkSession, tables_dir: str, cut: str = AS_OF) -
     """Write balances for records before ``cut``, then merge the later ones
     as keyed upserts (twice: the second merge is a no-op)."""
     root = run_folder(spark, "balance_upsert")
-    rows = decoded(_raw(spark, tables_dir), keep=("seq", "log_time", "key"))
+    # Copies of a record share its log time, so the cut is applied before
+    # decoding and copy removal, and reaches the scan.
+    raw = _raw(spark, tables_dir)
     cut_ts = instant_literal(cut)
-    write_version(spark, balance_totals(rows.filter(F.col("log_time") < cut_ts)), root, ["key"],
-                  ledger=[f"before {cut}"])
-    later = balance_totals(rows.filter(F.col("log_time") >= cut_ts))
+    write_version(spark, balance_totals(decoded(raw.filter(F.col("log_time") < cut_ts))), root,
+                  ["key"], ledger=[f"before {cut}"])
+    later = balance_totals(decoded(raw.filter(F.col("log_time") >= cut_ts)))
     combine = {"count": lambda o, n: o + n, "balance": lambda o, n: o + n,
                "time_ms": lambda o, n: F.greatest(o, n)}
     for _ in range(2):

@@ -191,12 +191,13 @@ def word_count_upsert_job(spark: SparkSession, tables_dir: str,
     """Write the word table for lines before ``cut``, then merge the lines at
     or after it as keyed upserts (twice: the second merge is a no-op)."""
     root = run_folder(spark, "word_count_upsert")
-    records = distinct_records(read_named_log(spark, tables_dir, TEXT_LINES)
-                               .select("seq", "log_time", "value"))
+    # Copies of a record share its log time, so the cut is applied before
+    # the copies are removed and reaches the scan.
+    raw = read_named_log(spark, tables_dir, TEXT_LINES).select("seq", "log_time", "value")
     cut_ts = instant_literal(cut)
-    first = word_totals(tokens(records.filter(F.col("log_time") < cut_ts)))
+    first = word_totals(tokens(distinct_records(raw.filter(F.col("log_time") < cut_ts))))
     write_version(spark, first, root, ["word"], ledger=[f"before {cut}"])
-    second = word_totals(tokens(records.filter(F.col("log_time") >= cut_ts)))
+    second = word_totals(tokens(distinct_records(raw.filter(F.col("log_time") >= cut_ts))))
     for _ in range(2):
         merge_upserts(spark, root, second, ["word"], {"n": lambda o, n: o + n},
                       slice_id=f"from {cut}")
