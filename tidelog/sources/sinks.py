@@ -42,10 +42,3 @@ def read_written(spark: SparkSession, path: str, like: DataFrame | None = None)
     if like is not None:
         reader = reader.schema(like.schema)
     return reader.parquet(path)
-
-
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)

@@ -91,12 +91,31 @@ def fan_out_batches(outputs: dict[str, Callable[[DataFrame], DataFrame]],
     return publish
 
 
+def committed_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of the ``batch_id=N`` folders under ``folder`` whose write has
+    committed (a ``_SUCCESS`` marker exists), with ``batch_id``.  A batch
+    being rewritten after a failure is left out until it is complete."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            path = status.getPath()
+            if path.getName().startswith("batch_id=") and \
+                    fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                paths.append(path.toString())
+    if not paths:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", folder).parquet(*paths)
+
+
 def latest_upserts(spark: SparkSession, folder: str, key: Sequence[str],
                    schema: T.StructType) -> DataFrame:
     """Read upserts published by ``upsert_batches`` as a table: per key, the
-    row of the highest batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(full).parquet(folder)
+    row of the highest committed batch."""
+    rows = committed_batches(spark, folder, schema)
     others = [c for c in schema.fieldNames() if c not in key]
     return (rows.groupBy(*key)
             .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
