@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 # Bytes that part words: space and the control characters from tab to carriage return.
 SPACES = np.zeros(256, bool)

@@ -124,8 +124,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for batch in batches:
+            # Where several texts share an id, only one of them is the wanted set.
+            found = [(key, s.tobytes()) for key, s in zip(batch[0].to_pylist(), shingle_sets(batch[1])) if set_key(s) == key]
             yield pa.RecordBatch.from_arrays(
-                [batch[0], pa.array([s.tobytes() for s in shingle_sets(batch[1])], pa.binary())],
+                [pa.array([key for key, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())],
                 names=["set_key", "shingles"])
 
 
@@ -139,14 +141,8 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose sets are similar, by their whole shingle sets.
-
-    ``texts(set_key, text)`` holds one text per set.
-    """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    contents = written(texts.join(wanted, "set_key").select("set_key", "text")
-                       .mapInArrow(_contents, "set_key long, shingles binary"), "shingles")
+def similar_pairs(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose whole shingle sets, in ``contents(set_key, shingles)``, are similar."""
     both = (pairs.join(contents.toDF("a", "of_a"), "a").join(contents.toDF("b", "of_b"), "b")
             .select("a", "b", "of_a", "of_b"))
     return both.mapInArrow(_similar, "a long, b long")
@@ -161,8 +157,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     sets' intersection is at least 0.8 of their union.  ``component_id`` is the
     smallest id that links reach.  A null text or one without words has an
     empty set, which links with nothing.  Every row gives a row, so repeated
-    rows repeat; a row with a null id takes part, and gets a null component
-    only if its component has no id at all.  Other columns are not read.
+    rows repeat.  A text that stands only under null ids links with equal sets
+    alone, and its component is null.  Other columns are not read.
 
     First each set is compared with the smallest set key under each of its
     signatures, one pair per set and key, which joins large groups of
@@ -177,20 +173,27 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                      .withColumn("most", F.max("set_key").over(group)).filter("least < most")
                      .select("signature", "set_key", "least"), "shared_signatures")
 
-    sizes = sets.filter("n_shingles > 0").groupBy("set_key").agg(
+    # A set that agrees with others in too few parts, as by a common passage, has no partner.
+    parts = shared.groupBy("set_key").agg(F.countDistinct("signature").alias("parts"))
+    first = sets.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    one_text = written(sizes.join(shared.select("set_key").distinct(), "set_key"), "signed_sets")
-    texts = docs.join(one_text.select("doc_id", "set_key"), "doc_id")
-    agree = F.when(F.col("n") < SMALL, 1).otherwise(AGREE)
+    needed = F.when(F.col("n") < SMALL, 1).otherwise(AGREE)
+    candidates = written(first.join(parts, "set_key").withColumn("needed", needed).filter("parts >= needed")
+                         .select("set_key", "doc_id", "needed"), "candidate_sets")
+    shared = shared.join(candidates.select("set_key"), "set_key", "left_semi")
+    # One shuffle of the texts at any size, so that the plan does not change with the data.
+    texts = docs.hint("merge").join(candidates, "doc_id").select("set_key", "text")
+    contents = written(texts.mapInArrow(_contents, "set_key long, shingles binary"), "shingles")
 
     def enough(pairs: DataFrame) -> DataFrame:
         counted = pairs.groupBy("a", "b").agg(F.countDistinct("signature").alias("parts"))
-        least = one_text.select(F.col("set_key").alias("a"), agree.alias("needed"))
-        return counted.join(least, "a").filter("parts >= needed").select("a", "b")
+        return (counted.join(candidates.select(F.col("set_key").alias("a"), "needed"), "a")
+                .filter("parts >= needed").select("a", "b"))
 
-    stars = written(enough(shared.filter("set_key > least")
-                           .select(F.col("set_key").alias("a"), F.col("least").alias("b"), "signature")), "star_pairs")
-    links = written(similar_pairs(stars, texts), "star_links")
+    stars = shared.filter("set_key > least").select(F.col("set_key").alias("a"), F.col("least").alias("b"), "signature")
+    stars = written(enough(stars).join(candidates.select(F.col("set_key").alias("b")), "b", "left_semi")
+                    .select("a", "b"), "star_pairs")
+    links = written(similar_pairs(stars, contents), "star_links")
     found = components(links, "star_components")
 
     placed = (shared.select("signature", "set_key").distinct()
@@ -202,7 +205,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rest = enough(left.join(right, "signature").filter("of_a < of_b").select("a", "b", "signature"))
     compared = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
     rest = written(rest.join(compared, ["a", "b"], "left_anti"), "rest_pairs")
-    found = components(links.unionByName(similar_pairs(rest, texts)), "components")
+    found = components(links.unionByName(similar_pairs(rest, contents)), "components")
 
     firsts = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     placed = (firsts.join(found.toDF("set_key", "component"), "set_key", "left")
