@@ -16,13 +16,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,9})?Z$"
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 # JSON allows space, tab, CR and LF around values.
 JSON_WHITESPACE = " \t\r\n"
 
-REJECT_REASONS = ("null_value", "bad_json", "missing_amount", "missing_time", "bad_time")
-
 
 def parse_instant_ms(text: Column) -> Column:
     """Epoch milliseconds of an ISO-8601 UTC instant, finer digits dropped
@@ -53,16 +51,21 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     JSON is parsed once and its fields fetched once, however many of the
     outputs use them (one fused expression would repeat the parse per use).
     """
-    parsed = df.select("*", F.try_parse_json(F.col(value)).alias("_json"))
-    # A parsed value is one whole object when the text, without the JSON
-    # whitespace around it, opens with '{' and closes with '}' (the parser
-    # accepts and ignores text after the first value).
+    # Of a field that an object repeats, the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores text after the first value.  In brackets, such text
+    # is an error or a second item, unless it closes the bracket itself; that
+    # rare text is parsed again as a field, where it is an error.
+    parsed = df.select("*", F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).alias("_json"))
     bare = F.trim(F.col(value), F.lit(JSON_WHITESPACE))
-    is_object = F.col("_json").isNotNull() & bare.startswith("{") & bare.endswith("}")
+    as_field = F.try_parse_json(F.concat(F.lit('{"a":'), value, F.lit("}")))
+    is_object = (F.col("_json").isNotNull() & bare.startswith("{")
+                 & F.variant_get("_json", "$[1]", "variant").isNull()
+                 & F.when(F.col(value).rlike(r"\}\s*\]"), as_field.isNotNull()).otherwise(True))
     fields = parsed.select(
         "*", is_object.alias("_object"),
-        F.variant_get(F.col("_json"), "$.amount", "variant").alias("_amount"),
-        F.variant_get(F.col("_json"), "$.time", "variant").alias("_time"))
+        F.variant_get(F.col("_json"), "$[0].amount", "variant").alias("_amount"),
+        F.variant_get(F.col("_json"), "$[0].time", "variant").alias("_time"))
     typed = fields.select(
         "*", F.schema_of_variant(F.col("_amount")).alias("_amount_type"),
         F.when(F.schema_of_variant(F.col("_time")) == "STRING",
@@ -75,7 +78,8 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
                F.try_variant_get(F.col("_amount"), "$", "bigint"))
         .when(kind == "STRING", F.when(
             amount_text.rlike(NUMBER_TEXT),
-            amount_text.try_cast("decimal(38,18)").try_cast("bigint")))
+            F.when(amount_text.rlike("[eE]"), amount_text.try_cast("decimal(38,18)").try_cast("bigint"))
+            .otherwise(F.regexp_extract(amount_text, r"^-?[0-9]+", 0).try_cast("bigint"))))
         .when(kind == "BOOLEAN",
               F.when(F.try_variant_get(F.col("_amount"), "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
     )
