@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from tidelog.functions.text import line_tokens
-from tidelog.plans import balances, colours, profiles, purchases, words
+from tidelog.plans import balances, colours, profiles, purchases, reports, words
+from tidelog.sources.logs import distinct_records
 from tidelog.sources.tables import compact_log
 
 T0 = datetime(2026, 3, 2)
@@ -49,22 +50,18 @@ def test_tokens(spark, line, expected):
     assert df.select(line_tokens("v").alias("t")).first()["t"] == expected
 
 
-def test_word_count_accumulates_and_folds_case(spark):
-    lines = log(spark, [(0, None, "testing Spark Streams"), (1, None, "testing Spark again"),
-                        (1, None, "testing Spark again"), (2, "src", None)])
-    # Copies of seq 1 count once: the jobs keep one row per seq first.
-    once = lines.dropDuplicates(["seq"])
-    got = [(r["word"], r["count"]) for r in words.word_count_updates(once).orderBy("seq", "pos").collect()]
-    assert got == [("testing", "1"), ("spark", "1"), ("streams", "1"),
-                   ("testing", "2"), ("spark", "2"), ("again", "1")]
-    assert rows_of(words.word_count(once), "word", "count") == [
-        ("again", "1"), ("spark", "2"), ("streams", "1"), ("testing", "2")]
-
-
-def test_word_count_updates_in_one_line(spark):
-    lines = log(spark, [(0, None, "SPARK spark Spark")])
-    got = [(r["word"], r["count"]) for r in words.word_count_updates(lines).orderBy("seq", "pos").collect()]
-    assert got == [("spark", "1"), ("spark", "2"), ("spark", "3")]
+def test_word_counts_run_across_lines_and_copies(spark):
+    # A long line first, then an empty one, a copy, and the same word in three spellings far apart.
+    lines = distinct_records(log(spark, [
+        (4, None, "Rain on the roof, rain in the gutter"), (9, "attic", ""), (12, None, "ROOF tiles"),
+        (12, None, "ROOF tiles"), (30, None, None), (31, None, "no rain; Roof dry")]))
+    got = {(r["seq"], r["pos"]): (r["word"], r["count"]) for r in words.word_count_updates(lines).collect()}
+    first = min(pos for seq, pos in got if seq == 4)
+    assert len(got) == 8 + 1 + 2 + 4
+    assert got[4, first + 4] == ("rain", "2") and got[4, first + 6] == ("the", "2")
+    assert got[31, first + 1] == ("rain", "3") and got[31, first + 2] == ("roof", "3")
+    totals = dict(rows_of(words.word_count(lines), "word", "count"))
+    assert (totals["rain"], totals["roof"], totals["tiles"], totals[""]) == ("3", "3", "1", "1")
 
 
 def test_word_count_updates_two_level_equals_one_level(spark):
@@ -166,6 +163,13 @@ def test_balances_fold_in_any_order(spark):
     ('{"amount":1,"time":null}', None, "bad_time"),
     ('{"amount":1,"time":"2024-04-08T00:00', None, "bad_json"),
     ('[1, 2]', None, "bad_json"),
+    ('{"amount":1,"time":"2024-04-08T00:00:00Z"}{"x":2}', None, "bad_json"),
+    ('{"amount":1,"time":"2024-04-08T00:00:00Z"} junk}', None, "bad_json"),
+    ('{"amount":1,"time":"2024-04-08T00:00:00Z"},{}', None, "bad_json"),
+    ('{"amount":1,"time":"2024-04-08T00:00:00Z"}] }', None, "bad_json"),
+    ('{"amount":1,"amount":2,"time":"2024-04-08T00:00:00Z"}', 2, None),
+    ('{"amount":1,"time":"2024-04-08T12:30:60Z"}', None, "bad_time"),
+    ('{"amount":"0.9999999999999999999","time":"2024-04-08T00:00:00Z"}', 0, None),
     (None, None, "null_value"),
 ])
 def test_decoding(spark, payload, amount, reason):
@@ -193,68 +197,78 @@ def test_retries_count_once(spark):
 
 # ---------------------------------------------------------------- profiles and purchases
 
-# Made-up users and opaque profile and purchase texts.  The cases: a known
-# user, an unknown one, an updated profile, a purchase before the profile
-# exists, and a deleted user.
-ENRICHER = [
-    ("profiles", 0, "ann", "profile1"), ("purchases", 1, "ann", "b1"),
-    ("purchases", 2, "ben", "b2"), ("profiles", 3, "ann", "profile2"),
-    ("purchases", 4, "ann", "b3"), ("purchases", 5, "cy", "b4"),
-    ("profiles", 6, "cy", "profile3"), ("purchases", 7, "cy", "b5"),
-    ("profiles", 8, "cy", None), ("profiles", 9, "dee", "profile4"),
-    ("profiles", 10, "dee", None), ("purchases", 11, "dee", "b6"),
-    # Odd rows: a null-key purchase, an empty live profile, a profile and a
-    # purchase at the same seq (the profile applies first).
-    ("purchases", 12, None, "b7"), ("profiles", 13, "eve", ""), ("purchases", 14, "eve", "b8"),
-    ("profiles", 15, "zed", "p9"), ("purchases", 15, "zed", "b9"),
+# Made-up users and opaque texts.  Each user is a story of its own.
+PROFILE_LOG = [
+    (20, "mo", None),  # deleted before there was a profile
+    (21, "mo", "m-first"), (22, "mo", "m-first"), (40, "mo", "m-last"),
+    (23, "Kim", "upper"), (24, "kim", "lower"), (25, "kim ", "spaced"),  # three different keys
+    (26, "lu", "l1"), (30, "lu", None), (34, "lu", "l2"), (38, "lu", None),
+    (27, None, "nobody"), (28, "gil", ""),
+]
+PURCHASE_LOG = [
+    (20, "mo", "a"), (22, "mo", "b"), (39, "mo", "c"), (41, "mo", "d"),
+    (29, "kim", "e"), (29, "Kim", "f"), (32, "lu", "g"), (34, "lu", "h"), (50, "lu", "i"),
+    (31, "gil", "j"), (27, None, "k"), (33, "stranger", "l"),
 ]
+AS_OF = {"a": None, "b": "m-first", "c": "m-first", "d": "m-last", "e": "lower", "f": "upper", "g": None, "h": "l2",
+         "i": None, "j": "", "k": None, "l": None}
 
 
-def _enricher_logs(spark):
-    profiles_log = log(spark, [(s, k, v) for t, s, k, v in ENRICHER if t == "profiles"])
-    purchases_log = log(spark, [(s, k, v) for t, s, k, v in ENRICHER if t == "purchases"])
-    return purchases_log, profiles_log
+def _text(bought, profile):
+    return f"Purchase={bought},UserInfo=" + ("null" if profile is None else f"[{profile}]")
 
 
 def test_enrichment_as_of(spark):
-    purchases_log, profiles_log = _enricher_logs(spark)
-    expected = [
-        (1, "Purchase=b1,UserInfo=[profile1]", True), (2, "Purchase=b2,UserInfo=null", False),
-        (4, "Purchase=b3,UserInfo=[profile2]", True), (5, "Purchase=b4,UserInfo=null", False),
-        (7, "Purchase=b5,UserInfo=[profile3]", True), (11, "Purchase=b6,UserInfo=null", False),
-        (12, "Purchase=b7,UserInfo=null", False), (14, "Purchase=b8,UserInfo=[]", True),
-        (15, "Purchase=b9,UserInfo=[p9]", True)]
-    for width in (None, 1, 4):
-        asof = purchases.purchases_as_of(purchases_log, profiles_log, width)
-        assert rows_of(purchases.enriched(asof), "seq", "value", "matched") == expected
-    reasons = rows_of(purchases.without_profile(purchases.purchases_as_of(purchases_log, profiles_log)),
-                      "seq", "reason")
-    assert reasons == [(2, "no_profile_yet"), (5, "no_profile_yet"), (11, "deleted"),
-                       (12, "null_key")]
+    bought, changes = log(spark, PURCHASE_LOG), log(spark, PROFILE_LOG)
+    expected = sorted((seq, _text(value, AS_OF[value]), AS_OF[value] is not None) for seq, _, value in PURCHASE_LOG)
+    for width in (None, 1, 6):
+        found = purchases.enriched(purchases.purchases_as_of(bought, changes, width))
+        assert rows_of(found, "seq", "value", "matched") == expected
+    missed = purchases.without_profile(purchases.purchases_as_of(bought, changes))
+    assert rows_of(missed, "seq", "reason") == [
+        (20, "deleted"), (27, "null_key"), (32, "deleted"), (33, "no_profile_yet"), (50, "deleted")]
 
 
 def test_enrichment_with_final_table(spark):
-    purchases_log, profiles_log = _enricher_logs(spark)
-    final = profiles.live_profiles(profiles_log)
-    assert rows_of(final, "key", "value") == [("ann", "profile2"), ("eve", ""), ("zed", "p9")]
-    left = rows_of(purchases.enriched_with_final(purchases_log, final), "seq", "value")
-    assert left == [(1, "Purchase=b1,UserInfo=[profile2]"), (2, "Purchase=b2,UserInfo=null"),
-                    (4, "Purchase=b3,UserInfo=[profile2]"), (5, "Purchase=b4,UserInfo=null"),
-                    (7, "Purchase=b5,UserInfo=null"), (11, "Purchase=b6,UserInfo=null"),
-                    (12, "Purchase=b7,UserInfo=null"), (14, "Purchase=b8,UserInfo=[]"),
-                    (15, "Purchase=b9,UserInfo=[p9]")]
+    final = profiles.live_profiles(log(spark, PROFILE_LOG))
+    live = {"mo": "m-last", "Kim": "upper", "kim": "lower", "kim ": "spaced", "gil": ""}
+    assert dict(rows_of(final, "key", "value")) == live
+    left = purchases.enriched_with_final(log(spark, PURCHASE_LOG), final)
+    assert rows_of(left, "seq", "value") == sorted((s, _text(v, live.get(k))) for s, k, v in PURCHASE_LOG)
 
 
 def test_compaction_keeps_tombstones_and_the_table(spark):
-    _, profiles_log = _enricher_logs(spark)
-    compacted = compact_log(profiles_log)
-    assert rows_of(compacted, "key", "seq", "value") == [
-        ("ann", 3, "profile2"), ("cy", 8, None), ("dee", 10, None), ("eve", 13, ""),
-        ("zed", 15, "p9")]
-    assert rows_of(profiles.live_profiles(compacted), "key", "value", "seq") == \
-        rows_of(profiles.live_profiles(profiles_log), "key", "value", "seq")
-    assert rows_of(profiles.deleted(profiles_log), "key", "deleted_seq", "versions") == [
-        ("cy", 8, 1), ("dee", 10, 1)]
+    changes = log(spark, PROFILE_LOG)
+    compacted = compact_log(changes)
+    assert dict(rows_of(compacted, "key", "seq")) == {"mo": 40, "Kim": 23, "kim": 24, "kim ": 25, "lu": 38, "gil": 28}
+    assert rows_of(profiles.live_profiles(compacted), "key", "value") == rows_of(profiles.live_profiles(changes), "key", "value")
+    assert rows_of(profiles.deleted(changes), "key", "deleted_seq") == [("lu", 38)]
+
+
+def test_reports(spark):
+    changes, bought = log(spark, PROFILE_LOG), log(spark, PURCHASE_LOG)
+    for width in (1, 7, 1000):
+        assert rows_of(reports.profile_changes(changes, width), "creations", "updates", "resends", "deletes") == [(7, 1, 1, 2)]
+        assert rows_of(reports.version_purchases(bought, changes, width), "key", "version_seq", "purchases") == [
+            ("Kim", 23, 1), ("gil", 28, 1), ("kim", 24, 1), ("lu", 34, 1), ("mo", 22, 2), ("mo", 40, 1)]
+    copies = reports.landing_copies(log(spark, [(1, "a", "x"), (1, "a", "x"), (1, "a", "x"), (2, "a", "x")]), "text_lines")
+    assert rows_of(copies, "repeated_records", "extra_copies") == [(1, 2)]
+    keys = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "key string")
+    assert rows_of(reports.top_keys(keys, "log", 2), "rank", "key", "records", "share") == [(1, "c", 2, 0.5), (2, "a", 1, 0.25)]
+    votes = colours.valid_votes(log(spark, [(1, None, "kim,red"), (2, None, "gil,blue"), (3, None, "zoe,red")]))
+    seen = {r["key"]: (r["purchases"], r["colour"]) for r in
+            reports.overview(profiles.live_profiles(changes), bought, votes).collect()}
+    assert seen == {"mo": (4, None), "Kim": (1, "red"), "kim": (1, "red"), "kim ": (0, None), "gil": (1, "blue"),
+                    "lu": (3, None), "stranger": (1, None)}
+
+
+def test_restated_balances(spark):
+    day = 86_400_000
+    rows = spark.createDataFrame([
+        ("a", 10, 0, datetime(1970, 1, 1, 5)), ("a", 5, 0, datetime(1970, 1, 3)), ("a", 1, 2 * day, datetime(1970, 1, 3))],
+        "key string, amount bigint, time_ms bigint, log_time timestamp")
+    assert rows_of(reports.restated_balances(rows), "closing_balance", "restated_balance", "late_records") == [
+        (10, 15, 1), (16, 16, 0)]
 
 
 def test_distinct_estimate_counts_the_empty_token(spark):
