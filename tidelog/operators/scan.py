@@ -50,17 +50,16 @@ class Running:
             raise ValueError(f"unknown running aggregate kind {self.kind!r}")
 
 
-def seq_block_width(df: DataFrame, rows_per_block: int, order: str = "seq") -> int | None:
+def seq_block_width(df: DataFrame, rows_per_block: int, order: str = "seq") -> int:
     """Width of ``order`` ranges holding about ``rows_per_block`` rows each.
 
-    Reads only the ``order`` column.  Returns None when the whole input fits
-    in one block, in which case a plain window is cheapest.
+    Reads only the ``order`` column.
     """
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"),
                    F.max(order).alias("hi")).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or n <= rows_per_block or lo is None:
-        return None
+    if not n or lo is None:
+        return 1
     blocks = -(-n // rows_per_block)
     return max(1, -(-(hi - lo + 1) // blocks))
 

@@ -18,7 +18,7 @@ from tidelog.functions.transactions import instant_literal
 from tidelog.operators.scan import Running, running, seq_block_width
 from tidelog.operators.sketches import approx_distinct, heavy_hitters
 from tidelog.session import run_folder
-from tidelog.sources.logs import distinct_records, log_path, read_named_log, spread_scan
+from tidelog.sources.logs import distinct_records, log_path, read_named_log
 from tidelog.sources.sinks import read_written, write_keyed_table, write_log, write_quarantine
 from tidelog.sources.versioned import merge_upserts, read_latest, write_version
 
@@ -149,7 +149,7 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = spread_scan(spark.read.parquet(log_path(tables_dir, "documents")).select("doc_id", "text"))
+    docs = spark.read.parquet(log_path(tables_dir, "documents")).select("doc_id", "text")
     return word_count(document_lines(docs))
 
 

@@ -40,28 +40,10 @@ def log_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_log(spark: SparkSession, path: str,
-             schema: T.StructType = RECORD_SCHEMA, spread: bool = True) -> DataFrame:
-    """Read a landed log with its declared schema (no inference).
-
-    With ``spread`` the scan is spread over the session's cores when it
-    yields fewer splits than that (see ``spread_scan``).
-    """
-    df = spark.read.schema(schema).parquet(path)
-    return spread_scan(df) if spread else df
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session has cores.
-
-    A log landed as a few unsplittable files (one row group each) would
-    otherwise decode and tokenize in a few tasks.  A large log has many
-    splits and is returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_log(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEMA,
+             source: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Read a landed log with its declared schema (no inference) from files of format ``source``."""
+    return spark.read.schema(schema).format(source).options(**(options or {})).load(path)
 
 
 def read_named_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,12 +53,12 @@ def read_named_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: drop the whole-row copies a re-landing added.
 
-    Copies share ``seq``, so this is a hash shuffle on ``seq``.  ``seq`` is
-    unique per record, which spreads the shuffle evenly whatever the key skew.
+    Copies repeat the whole row and ``seq`` is unique per record, so distinct
+    rows are distinct records, and the shuffle is even whatever the key skew.
     Project the columns a job needs before calling this, so the shuffle
     carries only those.
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def read_records(spark: SparkSession, tables_dir: str, name: str,
