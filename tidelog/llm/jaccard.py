@@ -25,8 +25,8 @@ WORDS = 5
 SIMILARITY = 0.8
 
 # Two similar sets agree in at least AGREE parts, but for this chance (beside which 64-bit
-# hashes err as often).  Sets below SMALL shingles may agree in one part only.
-AGREE, MISSED, SMALL = 3, 1e-9, 20
+# hashes err as often).
+AGREE, MISSED = 3, 1e-9
 STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -46,6 +46,22 @@ def parts_of_band(largest: int, similarity: float = SIMILARITY) -> int:
         parts += max(1, parts // 50)
 
 
+def fewest_agreeing(size: int, similarity: float = SIMILARITY) -> int:
+    """In how many parts of its band a set of ``size`` shingles agrees with any similar one, but for MISSED."""
+    band = size.bit_length() - 1
+    if 2**band < 32:
+        return 1
+    parts, spoilers = parts_of_band(2 ** (band + 1), similarity), size * (1 / similarity - 1)
+    agree = math.exp(-spoilers / parts) * (1 - math.exp(-similarity * size / parts))
+    fewer, count = 0.0, 0
+    while True:
+        fewer += math.exp(math.lgamma(parts + 1) - math.lgamma(count + 1) - math.lgamma(parts - count + 1)
+                          + count * math.log(agree) + (parts - count) * math.log1p(-agree))
+        if fewer > MISSED:
+            return max(1, count)
+        count += 1
+
+
 BANDS: dict[int, int] = {}
 
 
@@ -160,39 +176,43 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows repeat.  A text that stands only under null ids links with equal sets
     alone, and its component is null.  Other columns are not read.
 
-    First each set is compared with the smallest set key under each of its
-    signatures, one pair per set and key, which joins large groups of
-    near-copies at little cost.  Only sets that are then still apart and yet
-    agree in enough parts are compared with each other.
+    First each set is compared with the hub of each of its signatures: the set
+    that shares most, as the text does that others were copied from.  That
+    joins large groups of near-copies by one pair per copy and hub.  Only sets
+    that are then still apart and yet agree in enough parts are compared with
+    each other.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sets = written(docs.mapInArrow(_sets, "doc_id long, n_shingles long, set_key long"), "shingle_sets")
     signed = docs.select("text").mapInArrow(_signatures, "signature long, set_key long")
     group = Window.partitionBy("signature")
     shared = written(signed.withColumn("least", F.min("set_key").over(group))
-                     .withColumn("most", F.max("set_key").over(group)).filter("least < most")
-                     .select("signature", "set_key", "least"), "shared_signatures")
+                     .withColumn("most", F.max("set_key").over(group)).withColumn("sharers", F.count("*").over(group))
+                     .filter("least < most").select("signature", "set_key", "sharers"), "shared_signatures")
 
     # A set that agrees with others in too few parts, as by a common passage, has no partner.
-    parts = shared.groupBy("set_key").agg(F.countDistinct("signature").alias("parts"))
+    parts = (shared.distinct().groupBy("set_key")
+             .agg(F.count("*").alias("parts"), F.sum("sharers").alias("weight")))
     first = sets.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    needed = F.when(F.col("n") < SMALL, 1).otherwise(AGREE)
-    candidates = written(first.join(parts, "set_key").withColumn("needed", needed).filter("parts >= needed")
-                         .select("set_key", "doc_id", "needed"), "candidate_sets")
-    shared = shared.join(candidates.select("set_key"), "set_key", "left_semi")
+    needed = F.udf(fewest_agreeing, "int")  # once per set, not per pair
+    candidates = written(first.join(parts, "set_key").withColumn("needed", needed("n")).filter("parts >= needed")
+                         .select("set_key", "doc_id", "needed", "weight"), "candidate_sets")
+    shared = shared.select("signature", "set_key").distinct().join(candidates.select("set_key", "weight"), "set_key")
     # One shuffle of the texts at any size, so that the plan does not change with the data.
-    texts = docs.hint("merge").join(candidates, "doc_id").select("set_key", "text")
+    texts = docs.hint("merge").join(candidates.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
     contents = written(texts.mapInArrow(_contents, "set_key long, shingles binary"), "shingles")
 
     def enough(pairs: DataFrame) -> DataFrame:
         counted = pairs.groupBy("a", "b").agg(F.countDistinct("signature").alias("parts"))
-        return (counted.join(candidates.select(F.col("set_key").alias("a"), "needed"), "a")
-                .filter("parts >= needed").select("a", "b"))
-
-    stars = shared.filter("set_key > least").select(F.col("set_key").alias("a"), F.col("least").alias("b"), "signature")
-    stars = written(enough(stars).join(candidates.select(F.col("set_key").alias("b")), "b", "left_semi")
-                    .select("a", "b"), "star_pairs")
+        return (counted.join(candidates.select(F.col("set_key").alias("a"), F.col("needed").alias("of_a")), "a")
+                .join(candidates.select(F.col("set_key").alias("b"), F.col("needed").alias("of_b")), "b")
+                .filter("parts >= least(of_a, of_b)").select("a", "b"))
+
+    hub = F.max(F.struct("weight", "set_key")).over(group)["set_key"]
+    stars = (shared.withColumn("hub", hub).filter("set_key <> hub")
+             .select(F.col("set_key").alias("a"), F.col("hub").alias("b"), "signature"))
+    stars = written(enough(stars), "star_pairs")
     links = written(similar_pairs(stars, contents), "star_links")
     found = components(links, "star_components")
 
