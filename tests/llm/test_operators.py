@@ -43,18 +43,41 @@ def test_exact_copies(docs):
     assert copies.exact_copies(docs.limit(0)).count() == 0
 
 
-def test_near_copies(docs):
+def near_copy_groups(texts: dict) -> dict:
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
-    sets, root = {i: shingles(t) for i, t in made_up_texts()}, {}
+    sets, root = {i: shingles(t) for i, t in texts.items()}, {}
     for i in sets:
         root[i] = i
         for j in [j for j in root if j < i and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]:
             low, high = sorted((root[i], root[j]))
             root = {k: low if r == high else r for k, r in root.items()}
-    assert by_id(jaccard.near_copies(docs)) == {i: (len(s), root[i]) for i, s in sets.items()}
+    return {i: (len(s), root[i]) for i, s in sets.items()}
+
+
+def test_near_copies(docs):
+    assert by_id(jaccard.near_copies(docs)) == near_copy_groups(dict(made_up_texts()))
+
+
+def test_near_copies_around_the_threshold(spark):
+    # Copies of one text with more and more changes, and copies of these: many pairs are just similar or just not.
+    rng = random.Random(8)
+
+    def changed(words, times):
+        words = list(words)
+        for _ in range(times):
+            k = rng.randrange(len(words))
+            words[k:k + rng.randint(0, 1)] = rng.choices(WORDS, k=rng.randint(0, 2))
+        return words
+
+    base = rng.choices(WORDS, k=150)
+    copies_of_base = [changed(base, rng.randint(1, 9)) for _ in range(160)]
+    texts = dict(enumerate(" ".join(w) for w in copies_of_base + [changed(w, rng.randint(1, 5)) for w in copies_of_base]))
+    expected = near_copy_groups(texts)
+    assert 20 < len({root for _, root in expected.values()}) < 300
+    assert by_id(jaccard.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))) == expected
 
 
 def test_repeated_strings(docs):

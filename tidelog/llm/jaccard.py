@@ -157,6 +157,85 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What to look up of each set to find its partners, with how many of the rarest features suffice.
+
+    Without a hub these are the set's shingles: of a partner it shares at
+    least SIMILARITY of its own, so one lies among the rarest others and one more.
+
+    With a hub these are the shingles that only one of set and hub has.  Sets
+    that differ from each other less than from the hub share differences.
+    Say ``x`` differs from the hub in ``d``.  If its partner is no near-copy of the
+    hub, they share more than ``(d + c * (len(hub) - len(x))) / 2`` of them, with
+    ``c = (1 - SIMILARITY) / (1 + SIMILARITY)``; any partner shares ``d`` less what
+    similar sets may differ in.  ``apart`` and ``any`` are the two numbers.
+    """
+    like = round(100 * SIMILARITY)
+    for batch in batches:
+        found, rows = [], []
+        for x, hub, linked in zip(batch["shingles"], batch["of_hub"], batch["linked"].to_pylist()):
+            x = np.frombuffer(x.as_buffer(), np.uint64)
+            if hub.is_valid:
+                hub = np.frombuffer(hub.as_buffer(), np.uint64)
+                features = np.setxor1d(x, hub, assume_unique=True)
+                size = len(features)
+                common = ((100 + like) * size + (100 - like) * (len(hub) - len(x))) // (2 * (100 + like)) + 1
+                apart = size - max(1, common) + 1
+                most = apart if linked else max(apart, size - max(1, size - len(x) * (100 - like) // like) + 1)
+            else:
+                features, size = x, len(x)
+                apart = most = size - -(-like * size // 100) + 1
+            found.append(features)
+            rows.append((size, apart, most))
+        if found:
+            of = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            size, apart, most = np.array(rows, np.int32)[of].T
+            yield pa.RecordBatch.from_arrays(
+                [batch["family"].take(pa.array(of)), pa.array(np.concatenate(found).view(np.int64)),
+                 batch["set_key"].take(pa.array(of)), batch["linked"].take(pa.array(of)),
+                 *(pa.array(np.ascontiguousarray(c)) for c in (size, apart, most))],
+                names=["family", "feature", "set_key", "linked", "size", "apart", "any"])
+
+
+def partners(apart: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that may be similar among ``apart(set_key, component, home, linked, n)``, whose components differ.
+
+    Sets with the same ``home``, a hub that each was compared with, meet by
+    their differences from it, and others by their shingles.  A set is looked
+    up by its rarest features only, so what a large group has in common makes no pairs.
+    """
+    whole = (apart.join(contents, "set_key")
+             .select(F.lit(None).cast("long").alias("family"), "set_key", F.lit(False).alias("linked"), "shingles",
+                     F.lit(None).cast("binary").alias("of_hub")))
+    families = apart.groupBy("home").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    changes = (apart.filter("set_key <> home").join(families, "home").join(contents, "set_key")
+               .join(contents.toDF("home", "of_hub"), "home")
+               .select(F.col("home").alias("family"), "set_key", "linked", "shingles", "of_hub"))
+    kinds = "family long, feature long, set_key long, linked boolean, size int, apart int, any int"
+    features = written(whole.unionByName(changes).mapInArrow(_features, kinds), "features")
+
+    # Features of one set alone come first in its order and match nothing.
+    features = features.withColumn("family", F.coalesce("family", F.lit(0)))
+    frequent = features.groupBy("family", "feature").agg(F.count("*").alias("sharers")).filter("sharers > 1")
+    of_set = Window.partitionBy("family", "set_key")
+    place = (F.col("size") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("sharers", "feature")))
+    group = Window.partitionBy("family", "feature")
+    rare = (features.join(frequent, ["family", "feature"]).withColumn("place", place).filter("place <= any")
+            .select("family", "feature", "set_key", "linked", (F.col("place") <= F.col("apart")).alias("early"))
+            .join(apart.select("set_key", "component", "home", "n"), "set_key")
+            .withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
+            .filter("low < high").drop("low", "high"))
+    rare = written(rare, "rare_features")
+    x, y = rare.alias("x"), rare.alias("y")
+    like = round(100 * SIMILARITY)
+    return (x.join(y, (F.col("x.family") == F.col("y.family")) & (F.col("x.feature") == F.col("y.feature"))
+                   & F.expr(f"""x.set_key < y.set_key and x.component <> y.component
+                       and 100 * least(x.n, y.n) >= {like} * greatest(x.n, y.n)
+                       and (x.family <> 0 or x.home <> y.home)
+                       and (x.early and y.early or x.linked or y.linked)"""))
+            .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
+
+
 def similar_pairs(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Those of ``pairs(a, b)`` whose whole shingle sets, in ``contents(set_key, shingles)``, are similar."""
     both = (pairs.join(contents.toDF("a", "of_a"), "a").join(contents.toDF("b", "of_b"), "b")
@@ -178,9 +257,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     First each set is compared with the hub of each of its signatures: the set
     that shares most, as the text does that others were copied from.  That
-    joins large groups of near-copies by one pair per copy and hub.  Only sets
-    that are then still apart and yet agree in enough parts are compared with
-    each other.
+    joins large groups of near-copies by one pair per copy and hub.  Sets that
+    are then still apart from others of their signatures are compared with
+    those that share one of their rarest features (see ``partners``).
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sets = written(docs.mapInArrow(_sets, "doc_id long, n_shingles long, set_key long"), "shingle_sets")
@@ -197,34 +276,33 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
     needed = F.udf(fewest_agreeing, "int")  # once per set, not per pair
     candidates = written(first.join(parts, "set_key").withColumn("needed", needed("n")).filter("parts >= needed")
-                         .select("set_key", "doc_id", "needed", "weight"), "candidate_sets")
+                         .select("set_key", "doc_id", "n", "needed", "weight"), "candidate_sets")
     shared = shared.select("signature", "set_key").distinct().join(candidates.select("set_key", "weight"), "set_key")
     # One shuffle of the texts at any size, so that the plan does not change with the data.
     texts = docs.hint("merge").join(candidates.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
     contents = written(texts.mapInArrow(_contents, "set_key long, shingles binary"), "shingles")
 
-    def enough(pairs: DataFrame) -> DataFrame:
-        counted = pairs.groupBy("a", "b").agg(F.countDistinct("signature").alias("parts"))
-        return (counted.join(candidates.select(F.col("set_key").alias("a"), F.col("needed").alias("of_a")), "a")
-                .join(candidates.select(F.col("set_key").alias("b"), F.col("needed").alias("of_b")), "b")
-                .filter("parts >= least(of_a, of_b)").select("a", "b"))
-
     hub = F.max(F.struct("weight", "set_key")).over(group)["set_key"]
     stars = (shared.withColumn("hub", hub).filter("set_key <> hub")
-             .select(F.col("set_key").alias("a"), F.col("hub").alias("b"), "signature"))
-    stars = written(enough(stars), "star_pairs")
-    links = written(similar_pairs(stars, contents), "star_links")
+             .groupBy(F.col("set_key").alias("a"), F.col("hub").alias("b")).agg(F.countDistinct("signature").alias("parts")))
+    of_a, of_b = (candidates.select(F.col("set_key").alias(k), F.struct("n", "needed", "weight").alias(f"of_{k}")) for k in "ab")
+    like = round(100 * SIMILARITY)
+    stars = written(stars.join(of_a, "a").join(of_b, "b").filter("parts >= least(of_a.needed, of_b.needed)")
+                    .filter(f"100 * least(of_a.n, of_b.n) >= {like} * greatest(of_a.n, of_b.n)")
+                    .select("a", "b", F.col("of_b.weight").alias("weight")), "star_pairs")
+    links = written(similar_pairs(stars.select("a", "b"), contents), "star_links")
     found = components(links, "star_components")
 
-    placed = (shared.select("signature", "set_key").distinct()
-              .join(found.toDF("set_key", "component"), "set_key", "left")
+    placed = (shared.select("signature", "set_key").join(found.toDF("set_key", "component"), "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
-    apart = written(placed.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
-                    .filter("low < high").select("signature", "set_key", "component"), "apart")
-    left, right = apart.toDF("signature", "a", "of_a"), apart.toDF("signature", "b", "of_b")
-    rest = enough(left.join(right, "signature").filter("of_a < of_b").select("a", "b", "signature"))
-    compared = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    rest = written(rest.join(compared, ["a", "b"], "left_anti"), "rest_pairs")
+    apart = (placed.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
+             .filter("low < high").select("set_key", "component").distinct())
+    homes = (stars.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").groupBy(F.col("a").alias("set_key"))
+             .agg(F.max(F.struct("weight", F.col("b").alias("home"), F.coalesce("linked", F.lit(False)).alias("linked"))).alias("of")))
+    apart = written(apart.join(homes, "set_key", "left").join(candidates.select("set_key", "n"), "set_key")
+                    .select("set_key", "component", F.coalesce("of.home", "set_key").alias("home"),
+                            F.coalesce("of.linked", F.lit(False)).alias("linked"), "n"), "apart")
+    rest = written(partners(apart, contents), "rest_pairs")
     found = components(links.unionByName(similar_pairs(rest, contents)), "components")
 
     firsts = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
