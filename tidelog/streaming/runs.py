@@ -74,23 +74,6 @@ def upsert_batches(folder: str, key: Sequence[str],
     return publish
 
 
-def fan_out_batches(outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                    folder: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing several outputs from one read.
-
-    The batch is cached once and each output is written to
-    ``folder/<name>/batch_id=N``, overwritten whole (idempotent on replay).
-    """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, shape in outputs.items():
-                shape(batch).write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-    return publish
-
-
 def committed_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The rows of the ``batch_id=N`` folders under ``folder`` whose write has
     committed (a ``_SUCCESS`` marker exists), with ``batch_id``.  A batch

@@ -151,37 +151,3 @@ def latest_value() -> Callable:
         yield pd.DataFrame({"key": [key[0]], "value": [None if deleted else value],
                             "seq": [seq], "is_delete": [deleted]})
     return fold
-
-
-def enrich_in_order() -> Callable:
-    """Per user: each purchase with the profile current at its seq.
-
-    Rows are profile records (``side`` 0) and purchases (``side`` 1), applied
-    in ``(seq, side)`` order; a tombstone removes the user's state.  Output
-    ``seq, key, value, profile`` (profile null when there is none).  State:
-    the current profile.
-    """
-    import pandas as pd
-
-    def fold(key, batches: Iterator, state):
-        pdf = _frame(batches)
-        order, (seq, side) = _ordered(pdf["seq"].to_numpy(), pdf["side"].to_numpy())
-        values = pdf["value"].to_numpy()[order]
-        profile = state.get[0] if state.exists else None
-        seqs, bought, profiles = [], [], []
-        for sd, sq, value in zip(side.tolist(), seq.tolist(), values.tolist()):
-            if sd == 0:
-                profile = value if isinstance(value, str) else None
-            else:
-                seqs.append(sq)
-                bought.append(value)
-                profiles.append(profile)
-        if key[0] is not None:
-            if profile is None:
-                if state.exists:
-                    state.remove()
-            else:
-                state.update((profile,))
-        if seqs:
-            yield pd.DataFrame({"seq": seqs, "key": key[0], "value": bought, "profile": profiles})
-    return fold
