@@ -80,6 +80,20 @@ def test_near_copies_around_the_threshold(spark):
     assert by_id(jaccard.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))) == expected
 
 
+def test_near_copies_across_sizes(spark):
+    # Pairs without other partners: a text and its beginning, which has just under 1024, 2048 or 4096 shingles.
+    rng = random.Random(5)
+    texts = []
+    for size in (1024, 2048, 4096):
+        for share in (0.79, 0.8, 0.81, 0.85) * 2:
+            short = size - 1 - rng.randrange(size // 50)
+            words = [f"{rng.getrandbits(48):x}" for _ in range(int(short / share) + 4)]
+            texts += [" ".join(words), " ".join(words[:short + 4])]
+    expected = near_copy_groups(dict(enumerate(texts)))
+    assert len({root for _, root in expected.values()}) == 6 + len(texts) // 2
+    assert by_id(jaccard.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))) == expected
+
+
 def test_repeated_strings(docs):
     seen, expected = set(), {}
     for i, text in made_up_texts():

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ AGREE, MISSED = 3, 1e-9
 STEP = np.uint64(0xD1342543DE82EF95)
 
 
+@cache
 def parts_of_band(largest: int, similarity: float = SIMILARITY) -> int:
     """How many parts the domain needs for sets of up to ``largest`` shingles.
 
@@ -46,11 +48,15 @@ def parts_of_band(largest: int, similarity: float = SIMILARITY) -> int:
         parts += max(1, parts // 50)
 
 
-def fewest_agreeing(size: int, similarity: float = SIMILARITY) -> int:
-    """In how many parts of its band a set of ``size`` shingles agrees with any similar one, but for MISSED."""
-    band = size.bit_length() - 1
+@cache
+def fewest_agreeing(size: int, band: int, similarity: float = SIMILARITY) -> int:
+    """In how many parts of ``band`` a set of ``size`` shingles agrees with any similar one that it meets there, but for MISSED.
+
+    Sets too large for the band meet only sets of the band there, whose size then limits how far the two differ.
+    """
     if 2**band < 32:
         return 1
+    size = min(size, 2 ** (band + 1) - 1)
     parts, spoilers = parts_of_band(2 ** (band + 1), similarity), size * (1 / similarity - 1)
     agree = math.exp(-spoilers / parts) * (1 - math.exp(-similarity * size / parts))
     fewer, count = 0.0, 0
@@ -75,14 +81,14 @@ def band_signatures(hashes: np.ndarray, band: int, similarity: float) -> np.ndar
     return mix(np.add.reduceat(mix(hashes), starts) + (part[starts] + np.uint64(band << 32)) * STEP)
 
 
-def signatures(hashes: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
-    """All signatures of a sorted set: its band's, and those of the band below
-    if a similar set can lie there."""
+def signatures(hashes: np.ndarray, similarity: float = SIMILARITY) -> dict[int, np.ndarray]:
+    """All signatures of a sorted set by band: its own band's, and those of the
+    band below if a similar set can lie there."""
     band = len(hashes).bit_length() - 1
-    own = band_signatures(hashes, band, similarity)
+    found = {band: band_signatures(hashes, band, similarity)}
     if band and math.ceil(similarity * len(hashes)) < 2**band:
-        own = np.concatenate((own, band_signatures(hashes, band - 1, similarity)))
-    return own
+        found[band - 1] = band_signatures(hashes, band - 1, similarity)
+    return found
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -123,18 +129,21 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     done: set[int] = set()
     with np.errstate(over="ignore"):
         for batch in batches:
-            found, keys = [], []
+            found, bands, keys = [], [], []
             for hashes in shingle_sets(batch[0]):
                 key = set_key(hashes)
                 # A set signs once per task, however many copies of its text there are.
                 if len(hashes) and key not in done:
                     done.add(key)
-                    found.append(signatures(hashes))
-                    keys.append(key)
+                    for band, signed in signatures(hashes).items():
+                        found.append(signed)
+                        bands.append(band)
+                        keys.append(key)
             if found:
+                counts = [len(f) for f in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)),
-                     pa.array(np.repeat(np.array(keys, np.int64), [len(f) for f in found]))], names=["signature", "set_key"])
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(bands, np.int32), counts)),
+                     pa.array(np.repeat(np.array(keys, np.int64), counts))], names=["signature", "band", "set_key"])
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,20 +272,23 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sets = written(docs.mapInArrow(_sets, "doc_id long, n_shingles long, set_key long"), "shingle_sets")
-    signed = docs.select("text").mapInArrow(_signatures, "signature long, set_key long")
+    signed = docs.select("text").mapInArrow(_signatures, "signature long, band int, set_key long")
     group = Window.partitionBy("signature")
     shared = written(signed.withColumn("least", F.min("set_key").over(group))
                      .withColumn("most", F.max("set_key").over(group)).withColumn("sharers", F.count("*").over(group))
-                     .filter("least < most").select("signature", "set_key", "sharers"), "shared_signatures")
+                     .filter("least < most").select("signature", "band", "set_key", "sharers"), "shared_signatures")
 
-    # A set that agrees with others in too few parts, as by a common passage, has no partner.
-    parts = (shared.distinct().groupBy("set_key")
+    # A set that agrees with others in too few parts of each band, as by a common passage, has no partner.
+    parts = (shared.distinct().groupBy("set_key", "band")
              .agg(F.count("*").alias("parts"), F.sum("sharers").alias("weight")))
     first = sets.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    needed = F.udf(fewest_agreeing, "int")  # once per set, not per pair
-    candidates = written(first.join(parts, "set_key").withColumn("needed", needed("n")).filter("parts >= needed")
-                         .select("set_key", "doc_id", "n", "needed", "weight"), "candidate_sets")
+    needed = F.udf(fewest_agreeing, "int")  # once per set and band, not per pair
+    candidates = written(first.join(parts, "set_key").withColumn("needed", needed("n", "band"))
+                         .groupBy("set_key", "doc_id", "n")
+                         .agg(F.max_by("needed", "band").alias("needed"), F.sum("weight").alias("weight"),
+                              F.max(F.col("parts") >= F.col("needed")).alias("enough"))
+                         .filter("enough").drop("enough"), "candidate_sets")
     shared = shared.select("signature", "set_key").distinct().join(candidates.select("set_key", "weight"), "set_key")
     # One shuffle of the texts at any size, so that the plan does not change with the data.
     texts = docs.hint("merge").join(candidates.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
