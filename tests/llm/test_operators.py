@@ -195,3 +195,14 @@ def test_page_text(spark):
                                   "page_id long, url string, html string")
     got = {i: row[1] for i, row in by_id(markup.extract_text(table)).items()}
     assert got == {**{i: f"T{i}\nFish & chips{i} to go\nb {i}" for i in range(4)}, 9: ""}
+
+
+def test_page_text_of_several_templates(spark):
+    # Made-up pages of one host: the lead stands outside the longest container, and a second template is rarer.
+    first = ("<body><nav><a>Menu</nav><article><h1>T{0}</h1><p>lead {0}</p><div class='body'><p>" + "long {0} " * 30 + "</p><ul><li><a>source {0}</a></ul></div>"
+             "<div class='box'>Read us daily</div></article><div class='more'><a>other {0}</a></div>")
+    second = "<body><div class='top'>Shop</div><div class='story'><h2>S{0}</h2>story {0}</div>"
+    table = spark.createDataFrame([(i, "http://h/", (second if i % 5 == 0 else first).format(i)) for i in range(40)],
+                                  "page_id long, url string, html string")
+    got = {i: row[1] for i, row in by_id(markup.extract_text(table)).items()}
+    assert got == {i: f"S{i}\nstory {i}" if i % 5 == 0 else f"T{i}\nlead {i}\n{' '.join([f'long {i}'] * 30)}\nsource {i}" for i in range(40)}

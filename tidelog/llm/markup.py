@@ -1,29 +1,27 @@
-"""Main text of web pages, found by wrappers inferred per host.
+"""Main text of web pages, found by wrappers inferred per host and template.
 
-Pages of one host come from few templates.  A wrapper is a union-free regular
-expression over tags: the token streams of sample pages are aligned, runs of
-equal groups become repeated groups, tags that some pages lack become optional,
-and text that differs becomes a slot.  The article is the innermost container
-that holds most of the slots' text, and every page of the host is read there.
+Pages with the same skeleton of containers come from one template.  Its wrapper
+has a slot for each place in the skeleton that holds text.  Text that hardly
+differs between the template's pages belongs to the template, and lists of links
+lead elsewhere.  All other slots are the article, wherever they stand.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.tables import read_table, written
 from tidelog.llm.urls import host
 
-SAMPLE_PAGES = 8  # per host, to infer its wrapper from
+# A slot's text belongs to the template if each of its wordings stands on so many different pages on average.
+REPEATED = 4
 
 TOKEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[^<>]*\Z")
@@ -33,6 +31,8 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "nav", "heade
               "table", "ul", "ol", "dl"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "td", "th", "dt", "dd", "blockquote", "pre", "hr",
                        "figure", "figcaption", "address", "details", "summary", "caption"}
+# Containers that articles have as they need them, so that they do not tell templates apart.
+LISTS = {"table", "ul", "ol", "dl"}
 ASIDES = {"nav", "header", "footer", "aside", "form", "head"}
 # Words in a class, id or role that mark what is not the article.
 ASIDE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|"
@@ -62,128 +62,88 @@ def is_aside(tag: str) -> bool:
     return name in ASIDES or bool(names and ASIDE_NAMES.search(names))
 
 
-def fold(stream: Sequence, longest: int = 12) -> list:
-    """The stream with runs of an equal group as one repeated group, ``("+", group)``."""
-    out, at = [], 0
-    while at < len(stream):
-        for size in range(1, min(longest, (len(stream) - at) // 2) + 1):
-            group = stream[at:at + size]
-            if stream[at + size:at + 2 * size] == group:
-                while stream[at:at + size] == group:
-                    at += size
-                out.append(("+", tuple(group)))
-                break
-        else:
-            out.append(stream[at])
-            at += 1
-    return out
-
-
-def align(wrapper: list, stream: list) -> list:
-    """The wrapper that also covers ``stream``: what only one of them has is optional."""
-    def optional(item):
-        return item if isinstance(item, tuple) and item[0] == "?" else ("?", item)
-
-    plain = [item[1] if isinstance(item, tuple) and item[0] == "?" else item for item in wrapper]
-    out = []
-    for kind, a, b, c, d in SequenceMatcher(None, plain, stream, autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += wrapper[a:b]
-        else:
-            # A group may stand once in one page and repeat in another.
-            single, group = (stream[c:d], plain[a:b]) if b - a == 1 else (plain[a:b], stream[c:d])
-            if len(group) == 1 and isinstance(group[0], tuple) and group[0][0] == "+" and tuple(single) == group[0][1]:
-                out += group
-            else:
-                out += [*map(optional, wrapper[a:b]), *map(optional, stream[c:d])]
-    return out
-
-
-def infer_wrapper(pages: Sequence[str]) -> tuple[list, str]:
-    """The pages' wrapper, and the tag of the innermost container with most of their varying text."""
-    wrapper, seen, held = None, Counter(), Counter()
-    read = [list(tokens(page)) for page in pages]
-    for page in read:
-        seen.update({text for kind, _, text in page if kind == "text"})
-    for page in read:
-        stream, open_ = [], []
-        for kind, tag, text in page:
-            name = tag.partition(" ")[0]
-            if kind == "text":
-                if not text.strip():
-                    continue
-                stream.append("#")
-                if len(pages) > 1 and seen[text] == len(pages) or any(map(is_aside, open_)):
-                    continue
-                for depth, container in enumerate(open_):
-                    held[depth, container] += len(text)
-            else:
-                stream.append(("/" if kind == "close" else "") + tag)
-                if kind == "open" and name in CONTAINERS:
-                    open_.append(tag)
-                elif name in CONTAINERS and any(t.partition(" ")[0] == name for t in open_):
-                    while open_.pop().partition(" ")[0] != name:
-                        pass
-        folded = fold(stream)
-        wrapper = folded if wrapper is None else align(wrapper, folded)
-    whole = max(held.values(), default=0)
-    region = max(((depth, n, tag) for (depth, tag), n in held.items() if 2 * n > whole), default=(0, 0, "body"))[2]
-    return wrapper or [], region
-
-
-def main_text(page: str, region: str) -> str:
-    """Blocks of text inside the page's ``region`` containers, one per line, without asides.
-
-    A page without the region is read in its ``article`` or ``main``, else as a whole.
+def text_blocks(page: str) -> tuple[list[tuple[str, str, int]], list[str]]:
+    """Blocks ``slot, text, linked`` of a page without asides, and its skeleton.
+
+    A slot is the path of containers around a block, with numbers in their names
+    as wildcards; ``linked`` counts the characters inside links.
     """
-    read = list(tokens(page))
-    tags = {tag for kind, tag, _ in read if kind == "open"}
-    if region not in tags:
-        region = next((tag for tag in sorted(tags) if tag.partition(" ")[0] in ("article", "main")), "")
-    blocks, words, open_, inside, aside = [], [], [], 0 if region else 1, 0
+    blocks, words, open_, paths, skeleton = [], [], [], [""], set()
+    aside, link, linked = 0, False, 0
 
     def end_block() -> None:
+        nonlocal linked
         block = " ".join(html.unescape("".join(words)).split())
         if block:
-            blocks.append(block)
+            blocks.append((paths[-1], block, min(linked, len(block))))
         words.clear()
+        linked = 0
 
-    for kind, tag, text in read:
+    for kind, tag, text in tokens(page):
         if kind == "text":
-            if inside and not aside:
+            if not aside:
                 words.append(text)
+                linked += len(text) if link else 0
             continue
         name = tag.partition(" ")[0]
         if name in BLOCKS:
             end_block()
+            link = False  # pages may leave a link open
         elif name == "br":
             words.append(" ")
+        elif name == "a":
+            link = kind == "open"
         if name not in CONTAINERS:
             continue
         if kind == "open":
             open_.append(tag)
-            inside, aside = inside + (tag == region), aside + is_aside(tag)
+            paths.append(f"{paths[-1]}/{re.sub(r'[0-9]+', '*', tag)}")
+            aside += is_aside(tag)
+            if not aside and not any(t.partition(" ")[0] in LISTS for t in open_):
+                skeleton.add(paths[-1])
         elif any(t.partition(" ")[0] == name for t in open_):
             while True:
                 closed = open_.pop()
-                inside, aside = inside - (closed == region), aside - is_aside(closed)
+                paths.pop()
+                aside -= is_aside(closed)
                 if closed.partition(" ")[0] == name:
                     break
     end_block()
-    return "\n".join(blocks)
+    return blocks, sorted(skeleton)
 
 
-def _infer(pages: pd.DataFrame) -> pd.DataFrame:
-    _, region = infer_wrapper(pages.sort_values("page")["html"].tolist())
-    return pd.DataFrame({"host": pages["host"].iloc[:1], "region": [region]})
+def slots(blocks: list[tuple[str, str, int]]) -> list[dict]:
+    """Each slot of a page with its whole text.  Links inside a container that has text of its own belong to that text."""
+    held: dict[str, list] = {}
+    for slot, text, linked in blocks:
+        whole = held.setdefault(slot, [[], 0, 0])
+        whole[0].append(text)
+        whole[1] += len(text)
+        whole[2] += linked
+    prose = [slot + "/" for slot, (_, chars, linked) in held.items()
+             if 2 * linked <= chars and slot.rpartition("/")[2].partition(" ")[0] not in ("", "html", "body")]
+    return [{"slot": slot, "wording": "\n".join(texts), "chars": chars, "linked": 0 if slot.startswith(tuple(prose)) else linked}
+            for slot, (texts, chars, linked) in held.items()]
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page.as_py() or "", region or "body") for page, region in zip(batch[2], batch[3].to_pylist())]
+        rows = []
+        for page in batch[3]:
+            blocks, skeleton = text_blocks(page.as_py() or "")
+            held = [slot | {"slot": _number(slot["slot"]), "wording": _number(slot["wording"])} for slot in slots(blocks)]
+            rows.append(([{"slot": _number(slot), "text": text} for slot, text, _ in blocks], _number("\n".join(skeleton)),
+                         _number("\n".join(text for _, text, _ in blocks)), held))
+        block = pa.list_(pa.struct({"slot": pa.int64(), "text": pa.string()}))
+        slot = pa.list_(pa.struct({"slot": pa.int64(), "wording": pa.int64(), "chars": pa.int64(), "linked": pa.int64()}))
+        columns = zip(*rows) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch[0], batch[1], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
-            names=["page_id", "url", "text", "n_chars"])
+            [*batch.columns[:3], *(pa.array(c, kind) for c, kind in zip(columns, (block, pa.int64(), pa.int64(), slot)))],
+            names=["page_id", "url", "host", "blocks", "template", "page", "slots"])
+
+
+def _number(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -196,14 +156,23 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     pages = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                          F.col(html_col).cast("string").alias("html")).withColumn("host", host(F.col("url")))
-    # Spark takes the first rows of a host within each task, so a large host is not gathered.
-    page = F.xxhash64("page_id", "url")
-    sample = (pages.filter("html <> ''").withColumn("page", page)
-              .withColumn("nth", F.row_number().over(Window.partitionBy("host").orderBy("page")))
-              .filter(F.col("nth") <= SAMPLE_PAGES).select("host", "page", "html"))
-    wrappers = written(sample.groupBy("host").applyInPandas(_infer, "host string, region string"), "wrappers")
-    return (pages.join(wrappers, "host", "left").select("page_id", "url", "html", "region")
-            .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
+    read = written(pages.select("page_id", "url", "host", "html").mapInArrow(
+        _read, """page_id long, url string, host string, blocks array<struct<slot: long, text: string>>, template long, page long,
+                  slots array<struct<slot: long, wording: long, chars: long, linked: long>>"""), "read_pages")
+    # Pages with equal texts count once, so that copies of an article do not make it look like template text.
+    wordings = (read.select("host", "template", "page", F.inline("slots")).distinct()
+                .groupBy("host", "template", "slot", "wording")
+                .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")))
+    fixed = (wordings.groupBy("host", "template", "slot")
+             .agg(F.count("*").alias("wordings"), *(F.sum(c).alias(c) for c in ("pages", "chars", "linked")))
+             .filter(f"pages >= {REPEATED} * wordings or 2 * linked > chars"))
+    wrappers = written(fixed.groupBy("host", "template").agg(F.collect_list("slot").alias("fixed")), "wrappers")
+    article = F.filter("blocks", lambda block: ~F.array_contains(F.coalesce("fixed", F.array().cast("array<long>")), block["slot"]))
+    # A page that has template text only is read as a whole.
+    kept = F.when(F.size(article) > 0, article).otherwise(F.col("blocks"))
+    return (read.join(wrappers, ["host", "template"], "left")
+            .select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def extract_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
