@@ -94,9 +94,9 @@ def test_near_copies_across_sizes(spark):
     assert by_id(jaccard.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))) == expected
 
 
-def test_repeated_strings(docs):
+def without_repeats(texts: list) -> dict:
     seen, expected = set(), {}
-    for i, text in made_up_texts():
+    for i, text in texts:
         data = (text or "").encode()
         gone = bytearray(len(data))
         for k in range(len(data) - 99):
@@ -105,7 +105,27 @@ def test_repeated_strings(docs):
             seen.add(data[k:k + 100])
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected[i] = (len(data), sum(gone), len([r for r in bytes(gone).split(b"\0") if r]), hashlib.sha256(kept).hexdigest())
-    assert by_id(repeats.remove_repeats(docs)) == expected
+    return expected
+
+
+def test_repeated_strings(docs):
+    assert by_id(repeats.remove_repeats(docs)) == without_repeats(made_up_texts())
+
+
+def test_edges_of_a_common_passage_are_not_gathered(spark, monkeypatch):
+    def limited(table):
+        from tidelog.llm import repeats as unchanged
+
+        assert table.num_rows < 4000
+        return unchanged._edge_repeats(table)
+
+    # Made-up letters: one passage with different text around it in every document.
+    rng = random.Random(6)
+    passage = "".join(rng.choices("abcdefgh ", k=150))
+    texts = [(i, "".join(rng.choices("abcd", k=60)) + passage + "".join(rng.choices("abcd", k=60))) for i in range(5000)]
+    monkeypatch.setattr(repeats, "_edge_repeats", limited)
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    assert by_id(repeats.remove_repeats(table)) == without_repeats(texts)
 
 
 def test_packing_places_every_token_once(docs):

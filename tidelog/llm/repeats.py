@@ -5,7 +5,9 @@ Equal strings have equal anchors, so strings can be dealt out by anchor and
 still meet their copies.  Neighbouring strings with one anchor form a unit.  A
 unit that occurs earlier repeats as a whole, which settles the inside of long
 repeats by one hash per unit.  Only where units with one anchor differ, at the
-edges of repeats, are their texts compared, by suffix arrays.
+edges of repeats, are their texts compared, by suffix arrays.  An anchor with
+very many such texts, as at the edge of a common passage, has its strings dealt
+out one by one instead.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from tidelog.llm.tables import read_table, written
 LENGTH = 100
 ANCHOR_BYTES = 24
 SHARD_TEXTS = 16_000  # texts that are sorted together, about 2 MB
+ANCHOR_TEXTS = 2_000  # most texts of one anchor among them
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -228,6 +231,32 @@ def _edge_repeats(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32())})
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first place of each string in a batch, with its hash, and without one the spans that repeat within the batch."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        texts = batch["edge"].to_pylist()
+        sizes = np.array([len(t) for t in texts])
+        counts = sizes - LENGTH + 1
+        owner = np.repeat(np.arange(len(texts)), counts)
+        within = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+        at = within + (np.cumsum(sizes) - sizes)[owner]
+        with np.errstate(over="ignore"):
+            strings = span_hash(running_hash(np.frombuffer(b"".join(texts), np.uint8)), at, at + LENGTH).view(np.int64)
+        doc, start = batch["doc_id"].to_numpy()[owner], batch["start"].to_numpy()[owner] + within
+        order = np.lexsort((start, doc, strings))
+        strings, doc, start = strings[order], doc[order], start[order]
+        first = np.append(True, strings[1:] != strings[:-1])
+        lead = np.flatnonzero(first)[np.cumsum(first) - 1]
+        later = (doc != doc[lead]) | (start != start[lead])
+        spans = merged_spans(doc[later], start[later], start[later] + LENGTH)
+        columns = [np.concatenate(pair) for pair in zip((doc[first], start[first], start[first] + LENGTH), spans)]
+        hashes = pa.concat_arrays([pa.array(strings[first]), pa.nulls(len(spans[0]), pa.int64())])
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0]), *[pa.array(c.astype(np.int32)) for c in columns[1:]], hashes],
+                                         names=["doc_id", "start", "end", "string"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -263,10 +292,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
              .agg(F.collect_set(F.struct("anchor", "start", "end")).alias("spans")))
     texts = docs.filter("text is not null").hint("merge").join(edges, "doc_id").select("doc_id", "text", "spans")
     texts = written(texts.mapInArrow(_edge_texts, "anchor long, doc_id long, start int, edge binary"), "edge_texts")
+    common = written(texts.groupBy("anchor").count().filter(F.col("count") > ANCHOR_TEXTS).select("anchor"), "common_anchors")
+    strings = written(texts.join(common, "anchor", "left_semi").select("doc_id", "start", "edge")
+                      .mapInArrow(_strings, "doc_id long, start int, end int, string long"), "edge_strings")
+    copied = (strings.filter("string is not null").withColumn("first", F.min(here).over(Window.partitionBy("string")))
+              .filter(here > F.col("first")).unionByName(strings.filter("string is null"), allowMissingColumns=True)
+              .select("doc_id", "start", "end"))
     shards = texts.count() // SHARD_TEXTS + 1
-    found = (texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    found = (texts.join(common, "anchor", "left_anti").select("anchor", "doc_id", "start", "edge").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
              .applyInArrow(_edge_repeats, "doc_id long, start int, end int"))
-    return matched.filter("again").select("doc_id", "start", "end").unionByName(written(found, "edge_repeats"))
+    return matched.filter("again").select("doc_id", "start", "end").unionByName(written(found.unionByName(copied), "edge_repeats"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
