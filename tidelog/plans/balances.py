@@ -42,18 +42,26 @@ def with_decoded(records: DataFrame, keep: tuple[str, ...] = ("seq", "key")) ->
 
 
 def decoded(records: DataFrame, keep: tuple[str, ...] = ("seq", "key")) -> DataFrame:
-    """Records with a non-null key that decode, one row per ``seq``."""
+    """Records with a non-null key that decode, one row per ``seq``.
+
+    Whether a record decodes is an aggregate of its copies, not a grouping
+    column: a filter on it stays above the aggregate, where one on ``reason``
+    would move down to the scan and repeat the decoding for each of its parts.
+    """
     rows = with_decoded(records.filter(F.col("key").isNotNull()), keep)
-    return distinct_records(rows).filter(F.col("reason").isNull()).drop("reason")
+    return (rows.groupBy(*keep, "amount", "time_ms").agg(_rejected().alias("_rejected"))
+            .filter(F.col("_rejected") == 0).drop("_rejected"))
+
+
+def _rejected() -> Column:
+    return F.max(F.col("reason").isNotNull().cast("int"))
 
 
 def rejects(records: DataFrame) -> DataFrame:
     """``seq, key, value, reason`` of non-null-key records that do not decode."""
     rows = decode_payloads(records.filter(F.col("key").isNotNull()).select("seq", "key", "value"))
-    # Filter after the de-duplication: an aggregate stops the filter from
-    # being pushed into (and repeating) the decoding projections.
-    return distinct_records(rows).filter(F.col("reason").isNotNull()) \
-        .select("seq", "key", "value", "reason")
+    return (rows.groupBy("seq", "key", "value", "reason").agg(_rejected().alias("_rejected"))
+            .filter(F.col("_rejected") == 1).drop("_rejected"))
 
 
 def reject_summary(reject_rows: DataFrame) -> DataFrame:

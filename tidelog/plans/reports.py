@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelog.functions.transactions import utc_day
 from tidelog.operators.joins import asof_lookup
 from tidelog.operators.scan import Running, running, seq_block_width
 from tidelog.plans import balances, colours, profiles, words
@@ -28,7 +29,7 @@ def top_keys(keys: DataFrame, log: str, limit: int = TOP_KEYS) -> DataFrame:
 
 def landing_copies(records: DataFrame, log: str) -> DataFrame:
     """Per day, the records that landed more than once and their rows beyond the first."""
-    once = records.groupBy("seq").agg(F.to_date(F.min("log_time")).alias("day"), F.count(F.lit(1)).alias("rows"))
+    once = records.groupBy("seq").agg(utc_day(F.min("log_time")).alias("day"), F.count(F.lit(1)).alias("rows"))
     return once.groupBy("day").agg(
         F.count_if(F.col("rows") > 1).alias("repeated_records"), F.sum(F.col("rows") - 1).alias("extra_copies"),
     ).select(F.lit(log).alias("log"), "day", "repeated_records", "extra_copies")
@@ -40,7 +41,7 @@ def profile_changes(changelog: DataFrame, width: int) -> DataFrame:
     records = running(records, ["key"], ["seq"], [Running("_before", "last", "_now", inclusive=False)],
                       block=F.floor(F.col("seq") / F.lit(width)))
     before, now = F.col("_before.value"), F.col("value")
-    return records.groupBy(F.to_date("log_time").alias("day")).agg(
+    return records.groupBy(utc_day(F.col("log_time")).alias("day")).agg(
         F.count_if(now.isNotNull() & before.isNull()).alias("creations"),
         F.count_if(now.isNotNull() & before.isNotNull() & (now != before)).alias("updates"),
         F.count_if(now.isNotNull() & before.isNotNull() & (now == before)).alias("resends"),
@@ -60,13 +61,13 @@ def vote_reject_summary(records: DataFrame) -> DataFrame:
     votes = colours.parsed_votes(records, ("seq", "log_time", "value")).filter("status <> 'valid'")
     reason = (F.when(F.col("value").isNull(), "null_value").when(F.col("status") == "rejected", "missing_field")
               .when(F.col("value").contains(","), "other_colour").otherwise("no_comma"))
-    return votes.groupBy(F.to_date("log_time").alias("day"), reason.alias("reason"), "status").agg(
+    return votes.groupBy(utc_day(F.col("log_time")).alias("day"), reason.alias("reason"), "status").agg(
         F.count(F.lit(1)).alias("votes"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
 
 
 def overview(live: DataFrame, purchases: DataFrame, votes: DataFrame) -> DataFrame:
     """Each customer's live profile, number of purchases and favourite colour."""
-    bought = purchases.filter("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("purchases"))
+    bought = purchases.filter("key is not null and value is not null").groupBy("key").agg(F.count(F.lit(1)).alias("purchases"))
     customers = live.select("key", F.col("value").alias("profile")).join(bought, "key", "full_outer")
     chosen = colours.latest_vote(votes).select("user", "colour")
     return (customers.join(chosen, F.lower("key") == F.col("user"), "left")
@@ -80,7 +81,7 @@ def restated_balances(rows: DataFrame) -> DataFrame:
     day counts in the closing balance from the day it was logged.
     """
     dated = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("time_ms") / 86_400_000).cast("int"))
-    days = rows.select("key", "amount", dated.alias("dated"), F.to_date("log_time").alias("logged"))
+    days = rows.select("key", "amount", dated.alias("dated"), utc_day(F.col("log_time")).alias("logged"))
     known = F.greatest("dated", "logged")
     both = (days.select("key", "amount", F.explode(F.array(
                 F.struct(F.col("dated").alias("day"), F.lit(True).alias("restated")),
@@ -128,11 +129,11 @@ def vote_reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     changelog = read_named_log(spark, tables_dir, profiles.PROFILES).select("seq", "key", "value")
-    purchases = read_records(spark, tables_dir, "user_purchases", ["seq", "key"])
+    purchases = read_records(spark, tables_dir, "user_purchases", ["seq", "key", "value"])
     votes = colours.valid_votes(read_named_log(spark, tables_dir, colours.VOTES).select("seq", "value"))
     return overview(profiles.live_profiles(changelog), purchases, votes)
 
 
 def balance_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = read_records(spark, tables_dir, balances.TRANSACTIONS, ["seq", "log_time", "key", "value"])
-    return restated_balances(balances.decoded(records, ("key", "log_time")))
+    records = read_named_log(spark, tables_dir, balances.TRANSACTIONS)
+    return restated_balances(balances.decoded(records, ("seq", "key", "log_time")))
