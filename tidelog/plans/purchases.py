@@ -114,7 +114,8 @@ def _width(spark: SparkSession, tables_dir: str) -> int | None:
     return seq_block_width(seqs, ROWS_PER_BLOCK)
 
 
-def _asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purchases_with_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All purchases with the profile current at each, as ``purchases_as_of`` gives them."""
     # Purchases are kept once per seq; copies of a profile record are equal
     # rows at the same position, so they cannot change which version is
     # current and the profile log skips the de-duplication shuffle.
@@ -126,7 +127,7 @@ def enrich_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the purchases once, enrich as of each purchase, and write the
     left log (every purchase) and the inner log (matched ones) from it."""
     out = run_folder(spark, "enrich_purchases")
-    left = enriched(_asof(spark, tables_dir))
+    left = enriched(purchases_with_profiles(spark, tables_dir))
     write_log(left, f"{out}/enriched_left")
     written = read_written(spark, f"{out}/enriched_left", left)
     write_log(written.filter(F.col("matched")).drop("matched"), f"{out}/enriched_inner")
@@ -134,19 +135,19 @@ def enrich_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_purchases_left_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enriched(_asof(spark, tables_dir)).drop("matched")
+    return enriched(purchases_with_profiles(spark, tables_dir)).drop("matched")
 
 
 def enrich_purchases_inner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enriched(_asof(spark, tables_dir)).filter(F.col("matched")).drop("matched")
+    return enriched(purchases_with_profiles(spark, tables_dir)).filter(F.col("matched")).drop("matched")
 
 
 def purchases_without_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return without_profile(_asof(spark, tables_dir))
+    return without_profile(purchases_with_profiles(spark, tables_dir))
 
 
 def enrichment_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drift(_asof(spark, tables_dir), _final_profiles(spark, tables_dir))
+    return drift(purchases_with_profiles(spark, tables_dir), _final_profiles(spark, tables_dir))
 
 
 def purchases_final_profile_left_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidelog.session import use_streaming_defaults
+from tidelog.sources.buckets import BucketTable, hash_bucket
 
 
 def checkpoint_path(root: str, query: str) -> str:
@@ -56,25 +57,111 @@ def run_available(writer: DataStreamWriter) -> None:
         raise query.exception()
 
 
+def start_batches(stream: DataFrame, root: str, query: str,
+                  step: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A stream whose micro-batches ``step`` handles, with its checkpoint under ``root``."""
+    return stream.writeStream.option("checkpointLocation", checkpoint_path(root, query)).foreachBatch(step)
+
+
+def stream_log(spark: SparkSession, root: str, name: str, schema: T.StructType, **options: str) -> DataFrame:
+    """An output log of one query (``append_batch``) as the input stream of another."""
+    folder = output_path(root, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has ended well."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Append a micro-batch's rows to an output log.
+
+    A batch that is repeated has the same rows, so what it has written whole is
+    left alone: another query may be reading it.
+    """
+    target = f"{folder}/batch_id={batch_id}"
+    if not is_committed(rows.sparkSession, target):
+        rows.write.mode("overwrite").parquet(target)
+
+
+SEEN = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("block", T.LongType()),
+                     T.StructField("bits", T.BinaryType())])
+# Bitmaps per bucket: a bucket is rewritten when records of its positions arrive.
+BLOCKS_PER_BUCKET = 256
+
+
+class SeenPositions:
+    """The log positions a job has read, as bitmaps: about a bit per record.
+
+    Records may arrive in any order, at any age and more than once; each is
+    new exactly once.  Positions count per ``partition`` where records have
+    that column.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        block = F.floor(F.col("block") / F.lit(BLOCKS_PER_BUCKET))
+        self.table = BucketTable(spark, f"{root}/seen", SEEN, F.pmod(F.xxhash64("partition", block), F.lit(2**31 - 1)).cast("int"))
+
+    @staticmethod
+    def _placed(rows: DataFrame, position: str) -> DataFrame:
+        partition = F.col("partition") if "partition" in rows.columns else F.lit(0)
+        return rows.withColumns({"_partition": partition, "_block": F.bitmap_bucket_number(position),
+                                 "_bit": F.bitmap_bit_position(position)})
+
+    def new(self, rows: DataFrame, batch_id: int, position: str = "seq") -> DataFrame:
+        """The records of a micro-batch that no earlier one held, once each."""
+        placed = self._placed(rows, position).dropDuplicates(["_partition", position])
+        blocks = placed.select(F.col("_partition").alias("partition"), F.col("_block").alias("block"))
+        seen = self.table.read(self.table.touched(blocks), before=batch_id)
+        byte = F.conv(F.hex(F.substring("bits", F.expr("int(_bit div 8) + 1"), F.lit(1))), 16, 10).cast("int")
+        known = F.expr("shiftright(_byte, int(_bit % 8)) & 1")
+        seen = seen.withColumnsRenamed({"partition": "_partition", "block": "_block"})
+        return (placed.join(seen, ["_partition", "_block"], "left")
+                .withColumn("_byte", F.coalesce(byte, F.lit(0))).filter(known == 0).select(*rows.columns))
+
+    def add(self, rows: DataFrame, batch_id: int, position: str = "seq") -> None:
+        """Note the positions of a micro-batch's records."""
+        bits = self._placed(rows, position).groupBy(F.col("_partition").alias("partition"), F.col("_block").alias("block")) \
+            .agg(F.bitmap_construct_agg("_bit").alias("bits"))
+        self.table.merge(bits, ["partition", "block"], [F.bitmap_or_agg("bits").alias("bits")], batch_id)
+        self.table.drop_replaced()
+
+
 def upsert_batches(folder: str, key: Sequence[str],
                    shape: Callable[[DataFrame], DataFrame] | None = None
                    ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function publishing each batch's changed rows.
+    """A ``foreachBatch`` function upserting each batch's rows into a keyed table.
 
-    Batch ``N`` goes to ``folder/batch_id=N``, overwritten whole, so a batch
-    replayed after a failure leaves the same files.  ``shape`` turns the
-    batch into the rows to write (all of them by default).
+    The table lies in hash buckets, of which a batch rewrites those of its
+    keys, so reading it costs the same however many batches there were.  A
+    batch repeated after a failure gives the same table.  ``shape`` turns the
+    batch into the rows to write (all of them by default), one per key.
     """
-    key = list(key)
+    key, tables = list(key), {}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = shape(batch) if shape is not None else batch
-        (rows.hint("rebalance", *key).write.mode("overwrite")
-         .parquet(f"{folder}/batch_id={batch_id}"))
+        rows = (shape(batch) if shape is not None else batch).persist()
+        if not tables:
+            tables["out"] = keyed_table(batch.sparkSession, folder, key, rows.schema)
+        table = tables["out"]
+        buckets = table.touched(rows)
+        kept = table.read(buckets, before=batch_id).join(rows.select(*key), key, "left_anti")
+        table.replace(kept.unionByName(rows), buckets, batch_id)
+        table.drop_replaced()
+        rows.unpersist()
     return publish
 
 
-def committed_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def keyed_table(spark: SparkSession, folder: str, key: Sequence[str], schema: T.StructType) -> BucketTable:
+    """The table that ``upsert_batches`` keeps in ``folder``."""
+    return BucketTable(spark, folder, schema, hash_bucket(*key))
+
+
+def committed_batches(spark: SparkSession, folder: str, schema: T.StructType, format: str = "parquet") -> DataFrame:
     """The rows of the ``batch_id=N`` folders under ``folder`` whose write has
     committed (a ``_SUCCESS`` marker exists), with ``batch_id``.  A batch
     being rewritten after a failure is left out until it is complete."""
@@ -91,18 +178,7 @@ def committed_batches(spark: SparkSession, folder: str, schema: T.StructType) ->
                 paths.append(path.toString())
     if not paths:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", folder).parquet(*paths)
-
-
-def latest_upserts(spark: SparkSession, folder: str, key: Sequence[str],
-                   schema: T.StructType) -> DataFrame:
-    """Read upserts published by ``upsert_batches`` as a table: per key, the
-    row of the highest committed batch."""
-    rows = committed_batches(spark, folder, schema)
-    others = [c for c in schema.fieldNames() if c not in key]
-    return (rows.groupBy(*key)
-            .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
-            .select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]))
+    return spark.read.schema(full).option("basePath", folder).format(format).load(paths)
 
 
 def appended(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
