@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.sources.buckets import BucketTable, hash_bucket, range_bucket
+from tidelog.streaming import runs
 from tidelog.streaming.runs import SeenPositions
 
 TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
@@ -66,6 +67,17 @@ def test_positions_are_new_once(spark, tmp_path):
     assert told == [[5, 6, 32768, 32769], [1, 7, 8, 40_000_000], [0, 2, 32770], []]
 
 
+def test_positions_stay_in_few_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "MERGE_EVERY", 3)
+    seen = SeenPositions(spark, str(tmp_path))
+    for batch_id in range(19):
+        seen.add(spark.createDataFrame([(batch_id * 1000,), (-batch_id,)], "seq long"), batch_id)
+    assert sorted(seen.table.manifest()) == [8, 17, 18]
+    batch = spark.createDataFrame([(s,) for s in range(-20, 20_000, 10)], "seq long")
+    known = {*range(0, 19_000, 1000), -10}
+    assert {r.seq for r in seen.new(batch, 19).collect()} == {*range(-20, 20_000, 10)} - known
+
+
 def test_positions_count_per_partition(spark, tmp_path):
     seen = SeenPositions(spark, str(tmp_path))
     seen.add(spark.createDataFrame([(0, 1), (1, 2)], "partition int, seq long"), 0)

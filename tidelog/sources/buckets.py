@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def hash_bucket(*key: str, buckets: int = 64) -> Column:
+def hash_bucket(*key: str, buckets: int = 32) -> Column:
     """Buckets of equal size by a hash of the key."""
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
@@ -77,11 +77,16 @@ class BucketTable:
         """The buckets of ``rows``: numbers only, as many as the table has at most."""
         return {r[0] for r in rows.select(self.bucket.alias("b")).distinct().collect()}
 
-    def replace(self, rows: DataFrame, buckets: set[int], version: int) -> None:
-        """Make ``rows`` all that ``buckets`` hold, as change number ``version``."""
+    def replace(self, rows: DataFrame, buckets: set[int], version: int, into: int | None = None) -> None:
+        """Make ``rows`` all that ``buckets`` hold, as change number ``version``.
+
+        They go to the buckets they belong to, or all to bucket ``into``.
+        """
         folder = f"data/{version:012d}-{uuid.uuid4().hex[:12]}"
-        out = rows.select(*self.schema.fieldNames()).withColumn("bucket", self.bucket)
-        out.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.folder}/{folder}")
+        out = rows.select(*self.schema.fieldNames()).withColumn("bucket", self.bucket if into is None else F.lit(into))
+        if into is None:  # rows for one bucket keep the order they come in
+            out = out.hint("rebalance", "bucket")
+        out.write.partitionBy("bucket").parquet(f"{self.folder}/{folder}")
         fs, path = self._path(folder)
         filled = {int(f.getPath().getName()[7:]) for f in fs.listStatus(path) if f.isDirectory()}
         manifest = {b: f for b, f in self.manifest(before=version).items() if b not in buckets}

@@ -88,46 +88,48 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(target)
 
 
-SEEN = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("block", T.LongType()),
-                     T.StructField("bits", T.BinaryType())])
-# Bitmaps per bucket: a bucket is rewritten when records of its positions arrive.
-BLOCKS_PER_BUCKET = 256
+SEEN = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("seq", T.LongType())])
+# So many batches' positions are merged into one bucket, so many of those into a larger one, and so on.
+MERGE_EVERY = 16
 
 
 class SeenPositions:
-    """The log positions a job has read, as bitmaps: about a bit per record.
+    """The log positions a job has read: a few bytes per record, in sorted files.
 
     Records may arrive in any order, at any age and more than once; each is
     new exactly once.  Positions count per ``partition`` where records have
-    that column.
+    that column.  A micro-batch adds a bucket of its own, and buckets are merged as
+    they become many, so there are few however long the job runs.  A batch is
+    looked up between its lowest and highest position, and files that hold none
+    of that range are not read.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        block = F.floor(F.col("block") / F.lit(BLOCKS_PER_BUCKET))
-        self.table = BucketTable(spark, f"{root}/seen", SEEN, F.pmod(F.xxhash64("partition", block), F.lit(2**31 - 1)).cast("int"))
+        self.table = BucketTable(spark, f"{root}/seen", SEEN, F.lit(0))
 
     @staticmethod
-    def _placed(rows: DataFrame, position: str) -> DataFrame:
+    def _positions(rows: DataFrame) -> DataFrame:
         partition = F.col("partition") if "partition" in rows.columns else F.lit(0)
-        return rows.withColumns({"_partition": partition, "_block": F.bitmap_bucket_number(position),
-                                 "_bit": F.bitmap_bit_position(position)})
+        return rows.select(partition.cast("int").alias("partition"), "seq")
 
-    def new(self, rows: DataFrame, batch_id: int, position: str = "seq") -> DataFrame:
+    def new(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The records of a micro-batch that no earlier one held, once each."""
-        placed = self._placed(rows, position).dropDuplicates(["_partition", position])
-        blocks = placed.select(F.col("_partition").alias("partition"), F.col("_block").alias("block"))
-        seen = self.table.read(self.table.touched(blocks), before=batch_id)
-        byte = F.conv(F.hex(F.substring("bits", F.expr("int(_bit div 8) + 1"), F.lit(1))), 16, 10).cast("int")
-        known = F.expr("shiftright(_byte, int(_bit % 8)) & 1")
-        seen = seen.withColumnsRenamed({"partition": "_partition", "block": "_block"})
-        return (placed.join(seen, ["_partition", "_block"], "left")
-                .withColumn("_byte", F.coalesce(byte, F.lit(0))).filter(known == 0).select(*rows.columns))
-
-    def add(self, rows: DataFrame, batch_id: int, position: str = "seq") -> None:
+        key = ["partition", "seq"] if "partition" in rows.columns else ["seq"]
+        low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+        seen = self.table.read(before=batch_id).filter(F.col("seq").between(F.lit(low).cast("long"), F.lit(high).cast("long")))
+        return rows.dropDuplicates(key).join(seen.select(*key), key, "left_anti").select(*rows.columns)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
         """Note the positions of a micro-batch's records."""
-        bits = self._placed(rows, position).groupBy(F.col("_partition").alias("partition"), F.col("_block").alias("block")) \
-            .agg(F.bitmap_construct_agg("_bit").alias("bits"))
-        self.table.merge(bits, ["partition", "block"], [F.bitmap_or_agg("bits").alias("bits")], batch_id)
+        span = 1
+        while batch_id >= 0 and (batch_id + 1) % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        merged = {b for b in self.table.manifest(before=batch_id) if b > batch_id - span} if span > 1 else set()
+        positions = self._positions(rows)
+        if merged:
+            positions = positions.unionByName(self.table.read(merged, before=batch_id))
+        positions = positions.repartitionByRange("seq").sortWithinPartitions("seq")
+        self.table.replace(positions, merged, batch_id, into=batch_id)
         self.table.drop_replaced()
 
 
