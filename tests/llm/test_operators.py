@@ -226,3 +226,26 @@ def test_page_text_of_several_templates(spark):
                                   "page_id long, url string, html string")
     got = {i: row[1] for i, row in by_id(markup.extract_text(table)).items()}
     assert got == {i: f"S{i}\nstory {i}" if i % 5 == 0 else f"T{i}\nlead {i}\n{' '.join([f'long {i}'] * 30)}\nsource {i}" for i in range(40)}
+
+
+def test_packed_ids_are_the_tokenizers(spark):
+    import zlib
+
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["Plain words.", "a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext", "é 漢字  x\n\n", "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in packing.pack_documents(table, os.path.join(folder, packing.RANKS_FILE)).collect():
+        ids = [*tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 2]
+        assert (row.length, row.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
+def test_names_of_page_bodies_do_not_empty_them(spark):
+    pages = ["<body class='home no-sidebar'><p>One text</p></body>",
+             "<body><header>Site</header><article class='post market-share'><header><h1>Title</h1></header><p>Two</p></article></body>",
+             "<body><div class='layout-no-sidebar'><p>Three</p></div><div class='left-sidebar'>More</div></body>"]
+    table = spark.createDataFrame([(i, f"http://h{i}/", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in markup.extract_text(table).collect()} == {0: "One text", 1: "Title\nTwo", 2: "Three"}

@@ -33,9 +33,11 @@ BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "td"
                        "figure", "figcaption", "address", "details", "summary", "caption"}
 # Containers that articles have as they need them, so that they do not tell templates apart.
 LISTS = {"table", "ul", "ol", "dl"}
+# Containers of the page's own text, whatever their names say.
+BODIES = {"html", "body", "main", "article"}
 ASIDES = {"nav", "header", "footer", "aside", "form", "head"}
 # Words in a class, id or role that mark what is not the article.
-ASIDE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|"
+ASIDE_NAMES = re.compile(r"(?i)(?:^|\s|(?<!\bno)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|"
                          r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])")
 
 
@@ -57,9 +59,13 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", page[at:]
 
 
-def is_aside(tag: str) -> bool:
+def is_aside(tag: str, inside: list[str]) -> bool:
+    """Whether a container holds what is not the article; a header ``inside`` an article is its own."""
     name, _, names = tag.partition(" ")
-    return name in ASIDES or bool(names and ASIDE_NAMES.search(names))
+    if name in BODIES:
+        return False
+    own = name == "header" and any(t.partition(" ")[0] in ("main", "article") for t in inside)
+    return name in ASIDES and not own or bool(names and ASIDE_NAMES.search(names))
 
 
 def text_blocks(page: str) -> tuple[list[tuple[str, str, int]], list[str]]:
@@ -96,16 +102,16 @@ def text_blocks(page: str) -> tuple[list[tuple[str, str, int]], list[str]]:
         if name not in CONTAINERS:
             continue
         if kind == "open":
+            aside += is_aside(tag, open_)
             open_.append(tag)
             paths.append(f"{paths[-1]}/{re.sub(r'[0-9]+', '*', tag)}")
-            aside += is_aside(tag)
             if not aside and not any(t.partition(" ")[0] in LISTS for t in open_):
                 skeleton.add(paths[-1])
         elif any(t.partition(" ")[0] == name for t in open_):
             while True:
                 closed = open_.pop()
                 paths.pop()
-                aside -= is_aside(closed)
+                aside -= is_aside(closed, open_)
                 if closed.partition(" ")[0] == name:
                     break
     end_block()

@@ -16,7 +16,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ from tidelog.llm.tables import read_table, written
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# The vocabulary's special token; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 # How the vocabulary's texts are cut before pairs are merged.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -45,7 +47,8 @@ def encoder(ranks_file: str):
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end: int = END_OF_DOCUMENT,
@@ -54,11 +57,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
 
     A document is its ids and then ``end``.  One longer than ``capacity`` is
     cut into pieces of ``capacity`` ids, of which the first may be shorter.
-    Names of special tokens in a text are ordinary text.  ``task`` and ``nth``
+    The name of the vocabulary's special token in a text is that token.  ``task`` and ``nth``
     tell a piece from the others of its length.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode_ordinary
+        encode = partial(encoder(ranks_file).encode, allowed_special={END_OF_TEXT})
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
