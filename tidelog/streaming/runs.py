@@ -163,9 +163,11 @@ def keyed_table(spark: SparkSession, folder: str, key: Sequence[str], schema: T.
     return BucketTable(spark, folder, schema, hash_bucket(*key))
 
 
-def committed_batches(spark: SparkSession, folder: str, schema: T.StructType, format: str = "parquet") -> DataFrame:
+def committed_batches(spark: SparkSession, folder: str, schema: T.StructType, format: str = "parquet",
+                      after: int | None = None) -> DataFrame:
     """The rows of the ``batch_id=N`` folders under ``folder`` whose write has
-    committed (a ``_SUCCESS`` marker exists), with ``batch_id``.  A batch
+    committed (a ``_SUCCESS`` marker exists), with ``batch_id``; only those of
+    batches ``after`` one, if given.  A batch
     being rewritten after a failure is left out until it is complete."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     jvm = spark.sparkContext._jvm
@@ -175,7 +177,8 @@ def committed_batches(spark: SparkSession, folder: str, schema: T.StructType, fo
     if fs.exists(root):
         for status in fs.listStatus(root):
             path = status.getPath()
-            if path.getName().startswith("batch_id=") and \
+            name, _, number = path.getName().partition("=")
+            if name == "batch_id" and (after is None or int(number) > after) and \
                     fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
                 paths.append(path.toString())
     if not paths:
