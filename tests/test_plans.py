@@ -12,7 +12,7 @@ PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPanda
 
 BATCH_JOBS = [
     words.word_count_documents_job, words.word_count_updates_job, words.top_words_job,
-    words.distinct_words_job, colours.favourite_colour_updates_job, colours.favourite_colour_as_of_job,
+    words.distinct_words_job, words.frequent_words_job, colours.favourite_colour_updates_job, colours.favourite_colour_as_of_job,
     balances.bank_balance_as_of_job, balances.bank_balance_updates_job, balances.late_transactions_job,
     balances.running_balance_low_job, balances.daily_balance_snapshots_job,
     balances.balance_percentiles_approx_job, profiles.profile_versions_job,
@@ -31,11 +31,6 @@ def test_batch_plans_run_no_python(spark, tables, job):
     assert not PYTHON_NODES.search(executed_plan(job(spark, tables("sf0.01"))))
 
 
-def test_only_the_heavy_hitter_summary_runs_python(spark, tables):
-    plan = executed_plan(words.frequent_words_job(spark, tables("sf0.01")))
-    assert "MapInPandas" in plan and "ArrowEvalPython" not in plan
-
-
 def test_time_cut_and_columns_reach_the_scan(spark, tables):
     plan = balances.bank_balance_as_of_job(spark, tables("sf0.01"))._jdf.queryExecution() \
         .executedPlan().toString()

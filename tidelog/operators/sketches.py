@@ -1,22 +1,15 @@
-"""Bounded-memory summaries: distinct counts, heavy hitters, quantiles.
+"""Bounded-memory summaries: distinct counts and quantiles.
 
 The distinct count uses Spark's built-in DataSketches HLL aggregate and the
 quantiles its Greenwald-Khanna aggregate; both merge partial sketches
-map-side.  Heavy
-hitters use the classic two-pass scheme: every partition keeps a
-Misra-Gries summary of ``capacity`` counters (pandas, per Arrow batch), whose
-union is a bounded candidate set holding every value that reaches
-``1 / (capacity + 1)`` of the rows in some partition, hence every value that
-reaches that share overall; the candidates are then counted exactly.
+map-side.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -39,38 +32,3 @@ def approx_quantiles(col: Column | str, probabilities: Sequence[float],
     """Quantiles whose rank error is at most ``1 / accuracy`` of the rows."""
     c = F.col(col) if isinstance(col, str) else col
     return F.percentile_approx(c, list(probabilities), accuracy)
-
-
-def _misra_gries(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            values = batch[column].dropna()
-            if values.empty:
-                continue
-            summary = summary.add(values.value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({column: summary.index.astype(object)})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
-    """Values making up at least ``min_share`` of the non-null rows, exactly.
-
-    Returns ``column, count, share`` with exact counts and shares.  Memory per
-    task is ``O(1 / min_share)`` in the first pass; the candidate set has at
-    most ``partitions / min_share`` rows.
-    """
-    capacity = math.ceil(1.0 / min_share)
-    values = df.select(column).filter(F.col(column).isNotNull())
-    schema = values.schema
-    candidates = values.mapInPandas(_misra_gries(column, capacity), schema).distinct() \
-        .withColumn("_candidate", F.lit(True))
-    marked = values.join(candidates, on=column, how="left") \
-        .select(F.when(F.col("_candidate"), F.col(column)).alias(column))
-    counts = marked.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return (counts.select(column, "count", (F.col("count") / total).alias("share"))
-            .filter(F.col(column).isNotNull() & (F.col("share") >= F.lit(min_share))))

@@ -23,9 +23,9 @@ from tidelog.functions.transactions import (balance_json, decode_payloads, insta
 from tidelog.operators.scan import Running, running, seq_block_width
 from tidelog.operators.sketches import approx_quantiles
 from tidelog.session import run_folder
+from tidelog.sources.buckets import BucketTable, hash_bucket
 from tidelog.sources.logs import distinct_records, read_named_log
 from tidelog.sources.sinks import read_written, write_keyed_table
-from tidelog.sources.versioned import merge_upserts, read_latest, write_version
 
 TRANSACTIONS = "bank_transactions"
 ROWS_PER_BLOCK = 4_000_000
@@ -238,9 +238,9 @@ def land_transactions(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     return typed, quarantine
 
 
-def ingest_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_transactions_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Land decoded transactions once per record; rejects go to a quarantine."""
-    typed, _ = land_transactions(_raw(spark, tables_dir), run_folder(spark, "ingest_transactions"))
+    typed, _ = land_transactions(_raw(spark, tables_dir), out or run_folder(spark, "ingest_transactions"))
     return typed
 
 
@@ -302,21 +302,18 @@ def balance_percentiles_approx_job(spark: SparkSession, tables_dir: str) -> Data
 
 def balance_upsert_job(spark: SparkSession, tables_dir: str, cut: str = AS_OF) -> DataFrame:
     """Write balances for records before ``cut``, then merge the later ones
-    as keyed upserts (twice: the second merge is a no-op)."""
-    root = run_folder(spark, "balance_upsert")
+    as keyed upserts (twice: the second merge changes nothing)."""
     # Copies of a record share its log time, so the cut is applied before
     # decoding and copy removal, and reaches the scan.
     raw = _raw(spark, tables_dir)
-    cut_ts = instant_literal(cut)
-    write_version(spark, balance_totals(decoded(raw.filter(F.col("log_time") < cut_ts))), root,
-                  ["key"], ledger=[f"before {cut}"])
-    later = balance_totals(decoded(raw.filter(F.col("log_time") >= cut_ts)))
-    combine = {"count": lambda o, n: o + n, "balance": lambda o, n: o + n,
-               "time_ms": lambda o, n: F.greatest(o, n)}
+    late = F.col("log_time") >= instant_literal(cut)
+    first, second = (balance_totals(decoded(raw.filter(rows))) for rows in (~late, late))
+    table = BucketTable(spark, run_folder(spark, "balance_upsert"), first.schema, hash_bucket("key"))
+    table.replace(first, set(), 0)
     for _ in range(2):
-        merge_upserts(spark, root, later, ["key"], combine, slice_id=f"from {cut}")
-    table, _ = read_latest(spark, root)
-    return balance_records(table)
+        table.merge(second, ["key"], [F.sum("count").alias("count"), F.sum("balance").alias("balance"),
+                                      F.max("time_ms").alias("time_ms")], 1)
+    return balance_records(table.read())
 
 
 # ---------------------------------------------------------------- reference SQL

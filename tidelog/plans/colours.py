@@ -137,9 +137,9 @@ def colour_vote_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vote_rejects(_records(spark, tables_dir))
 
 
-def ingest_colour_votes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_colour_votes_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Land valid votes re-keyed by user; rejects go to a quarantine."""
-    out = run_folder(spark, "ingest_colour_votes")
+    out = out or run_folder(spark, "ingest_colour_votes")
     records = _records(spark, tables_dir, ("seq", "log_time", "value"))
     write_quarantine(vote_rejects(records), f"{out}/quarantine")
     votes = valid_votes(records, keep=("seq", "log_time"))

@@ -96,9 +96,9 @@ def deleted_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deleted(_newest_first(spark, tables_dir))
 
 
-def ingest_user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_user_profiles_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Land the changelog once per record, tombstones kept, null keys quarantined."""
-    out = run_folder(spark, "ingest_user_profiles")
+    out = out or run_folder(spark, "ingest_user_profiles")
     records = distinct_records(read_named_log(spark, tables_dir, PROFILES))
     write_quarantine(records.filter(F.col("key").isNull())
                      .withColumn("reason", F.lit("null_key")), f"{out}/quarantine")

@@ -175,9 +175,9 @@ def enrich_purchases_as_processed_job(spark: SparkSession, tables_dir: str) -> D
                         width_us=width_us)
 
 
-def ingest_user_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_user_purchases_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Land purchases once per record; records without a payload are quarantined."""
-    out = run_folder(spark, "ingest_user_purchases")
+    out = out or run_folder(spark, "ingest_user_purchases")
     records = distinct_records(read_named_log(spark, tables_dir, PURCHASES))
     write_quarantine(records.filter(F.col("value").isNull())
                      .withColumn("reason", F.lit("null_value")), f"{out}/quarantine")

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tidelog.functions.text import line_tokens, lowercase_text
 from tidelog.functions.transactions import instant_literal
 from tidelog.operators.scan import Running, running, seq_block_width
-from tidelog.operators.sketches import approx_distinct, heavy_hitters
+from tidelog.operators.sketches import approx_distinct
 from tidelog.session import run_folder
+from tidelog.sources.buckets import BucketTable, hash_bucket
 from tidelog.sources.logs import distinct_records, log_path, read_named_log
 from tidelog.sources.sinks import read_written, write_keyed_table, write_log, write_quarantine
-from tidelog.sources.versioned import merge_upserts, read_latest, write_version
 
 TEXT_LINES = "text_lines"
 # Lines per block of the two-level running count: a hot word's rows within
@@ -88,8 +88,10 @@ def distinct_words_estimate(lines: DataFrame) -> DataFrame:
 
 def frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     """``word, share`` for every word making up at least ``min_share`` of tokens."""
-    return heavy_hitters(tokens(lines).select("word"), "word", min_share) \
-        .select("word", F.col("share").cast("double").alias("share"))
+    totals = word_totals(tokens(lines))
+    everything = totals.agg(F.sum("n").alias("all"))
+    return (totals.crossJoin(F.broadcast(everything))  # one row
+            .select("word", (F.col("n") / F.col("all")).alias("share")).filter(F.col("share") >= min_share))
 
 
 def word_changelog(lines: DataFrame, commit_seconds: int = 30) -> DataFrame:
@@ -175,9 +177,9 @@ def word_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_changelog(_lines(spark, tables_dir, ("seq", "log_time", "value")))
 
 
-def ingest_text_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_text_lines_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Land the line log once per record; null lines go to the quarantine."""
-    out = run_folder(spark, "ingest_text_lines")
+    out = out or run_folder(spark, "ingest_text_lines")
     records = distinct_records(read_named_log(spark, tables_dir, TEXT_LINES))
     write_quarantine(records.filter(F.col("value").isNull())
                      .withColumn("reason", F.lit("null_value")), f"{out}/quarantine")
@@ -189,19 +191,17 @@ def ingest_text_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_upsert_job(spark: SparkSession, tables_dir: str,
                           cut: str = "2026-03-16T00:00:00Z") -> DataFrame:
     """Write the word table for lines before ``cut``, then merge the lines at
-    or after it as keyed upserts (twice: the second merge is a no-op)."""
-    root = run_folder(spark, "word_count_upsert")
+    or after it as keyed upserts (twice: the second merge changes nothing)."""
     # Copies of a record share its log time, so the cut is applied before
     # the copies are removed and reaches the scan.
     raw = read_named_log(spark, tables_dir, TEXT_LINES).select("seq", "log_time", "value")
-    cut_ts = instant_literal(cut)
-    first = word_totals(tokens(distinct_records(raw.filter(F.col("log_time") < cut_ts))))
-    write_version(spark, first, root, ["word"], ledger=[f"before {cut}"])
-    second = word_totals(tokens(distinct_records(raw.filter(F.col("log_time") >= cut_ts))))
+    late = F.col("log_time") >= instant_literal(cut)
+    first, second = (word_totals(tokens(distinct_records(raw.filter(rows)))) for rows in (~late, late))
+    table = BucketTable(spark, run_folder(spark, "word_count_upsert"), first.schema, hash_bucket("word"))
+    table.replace(first, set(), 0)
     for _ in range(2):
-        merge_upserts(spark, root, second, ["word"], {"n": lambda o, n: o + n},
-                      slice_id=f"from {cut}")
-    table, _ = read_latest(spark, root)
+        table.merge(second, ["word"], [F.sum("n").alias("n")], 1)
+    table = table.read()
     return table.select("word", F.col("n").cast("string").alias("count"))
 
 
