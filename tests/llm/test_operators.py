@@ -208,6 +208,20 @@ def test_near_vectors(spark):
     assert [got[i] for i in (900, 901, 902)] == [(0, i, True) for i in (900, 901, 902)]
 
 
+def test_single_links_beside_a_dense_group(spark):
+    rng = np.random.default_rng(4)
+    pairs = np.repeat(rng.normal(size=(2000, 24)), 2, 0) + rng.normal(scale=0.05, size=(4000, 24))
+    group = rng.normal(size=24) + rng.normal(scale=0.05, size=(700, 24))
+    points = np.concatenate((pairs, group))
+    table = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    got = by_id(vectors.near_vectors(table))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert all(got[i][0] <= expected[i] for i in range(len(points)))
+    assert sum(got[i][0] for i in range(4000)) >= 0.99 * expected[:4000].sum() > 3500
+    assert sum(got[i][0] for i in range(4000, 4700)) >= 0.99 * expected[4000:].sum()
+
+
 def test_page_text(spark):
     page = ("<html><body><nav><a>Menu</a></nav><div class='post'><h1>T{0}</h1><p>Fish &amp; chips{0}<br> to go<p>b {0}</div>"
             "<div class='comments'><p>me {0}</div><footer>x</footer>")

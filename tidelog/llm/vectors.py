@@ -26,7 +26,7 @@ SIMILARITY = 0.98
 SHARD_ROWS = 4096
 NEIGHBOURS = 12  # per node and layer; twice as many in the lowest
 BEAM, WIDEST_BEAM = 24, 192
-AUDITED, RECALL = 64, 0.99
+AUDITED, PROBED, RECALL = 64, 256, 0.999
 BATCH = 128
 
 
@@ -42,6 +42,7 @@ def beam_search(graph: Graph, layer: int, queries: np.ndarray, entries: np.ndarr
                 beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` nearest nodes found for each query, and their cosines, best first."""
     neighbours, rows = graph.layers[layer], np.arange(len(queries))
+    entries = np.sort(entries, 1)
     seen = np.zeros((len(queries), len(graph.vectors) + 1), bool)
     seen[:, -1] = True  # neighbour -1
     seen[rows[:, None], entries] = True
@@ -50,6 +51,7 @@ def beam_search(graph: Graph, layer: int, queries: np.ndarray, entries: np.ndarr
     width = min(beam, entries.shape[1])
     nodes[:, :width] = entries[:, :width]
     scores[:, :width] = np.einsum("qed,qd->qe", graph.vectors[entries[:, :width]], queries)
+    nodes[:, 1:width][entries[:, 1:width] == entries[:, :width - 1]] = -1  # each entry once
     scores[nodes < 0] = -np.inf
     open_ = nodes >= 0
     while True:
@@ -144,14 +146,30 @@ def look_up(graph: Graph, queries: np.ndarray, beam: int) -> Iterator[tuple[np.n
                 break
 
 
+def probes(graph: Graph, queries: np.ndarray) -> np.ndarray:
+    """Queries for an audit: some of ``queries``, and shifted copies of the graph's own
+    vectors, so that there are always links to find, also where links are rare."""
+    own = graph.vectors[np.linspace(0, len(graph.vectors) - 1, min(PROBED, len(graph.vectors))).astype(int)]
+    aside = np.random.default_rng(len(own)).standard_normal(own.shape)
+    aside -= (aside * own).sum(1, keepdims=True) * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    near = (1 + SIMILARITY) / 2
+    shifted = near * own + np.sqrt(1 - near ** 2) * aside
+    return np.concatenate((queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)], shifted))
+
+
 def links_between(graph: Graph, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Linked (query, node) pairs, with beams widened until the audit passes."""
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    expected = (queries[audited] @ graph.vectors.T >= SIMILARITY).sum()
-    beam = BEAM
-    while True:
-        found = list(look_up(graph, queries[audited], beam))
-        if sum(len(q) for q, _ in found) >= RECALL * expected or beam > WIDEST_BEAM:
+    """Linked (query, node) pairs, with beams widened until the audit passes.
+
+    The audit weighs every probe alike, whether it has one link or thousands,
+    so that a dense group cannot hide the missed links of others.
+    """
+    audited = probes(graph, queries)
+    expected = (audited @ graph.vectors.T >= SIMILARITY).sum(1)
+    linked, beam = expected > 0, BEAM
+    while beam <= WIDEST_BEAM:
+        found = np.bincount(np.concatenate([q for q, _ in look_up(graph, audited, beam)]).astype(int), minlength=len(audited))
+        if not linked.any() or (found[linked] / expected[linked]).mean() >= RECALL:
             break
         beam *= 2
     if beam > WIDEST_BEAM:
@@ -189,10 +207,11 @@ def _link(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             graph, same = pickle.loads(row.other_graph), row.shard == row.other_shard
             a, b = links_between(graph, graph.vectors if same else pickle.loads(row.graph).vectors)
             if same:
-                pairs_ = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)))[:, a != b], axis=1)
-                a, b, nodes = pairs_[0], pairs_[1], ids
+                a, b, nodes = np.minimum(a, b), np.maximum(a, b), ids
             else:
                 b, nodes = b + len(ids), np.concatenate((ids, other_ids))
+            # A search may meet a node by two ways; a link counts once.
+            a, b = np.unique(np.stack((a, b))[:, a != b], axis=1)
             links = np.bincount(np.concatenate((a, b)).astype(int), minlength=len(nodes))
             linked = np.flatnonzero(links)
             roots = local_roots(a, b, len(nodes))
