@@ -63,6 +63,13 @@ def test_windows_score_each_symbol_once():
     assert np.allclose(attention.log_probabilities(w, START, symbols, starts, 7), expected, rtol=1e-4)
 
 
+def test_training_wants_each_symbol_once():
+    lengths = [1, 31, 32, 33, 700]
+    symbols, starts = some.integers(0, attention.SYMBOLS, sum(lengths)), np.cumsum([0, *lengths[:-1]])
+    wanted = attention.training_windows(symbols, starts, 7)[:, 1:].ravel()
+    assert wanted[wanted >= 0].tolist() == symbols.tolist()
+
+
 def base_scores(rows) -> dict:
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = lambda t: [*re.findall("[^\x20\x09-\x0d]+", (t or "").translate(lower)), None]

@@ -17,7 +17,7 @@ import numpy as np
 SYMBOLS, GROUPS = 1024, 32
 WINDOW, FRESH = 32, 24  # tokens of a window, and those that the window before it lacks
 WIDTH, HEAD, HIDDEN = 32, 16, 24
-BATCH = 32
+BATCH = 128
 BLOCK = 128  # windows scored at once
 SHAPES = {
     "embed": (SYMBOLS, WIDTH), "place": (WINDOW, WIDTH),
@@ -204,11 +204,9 @@ class Texts:
         return self.seen[place], self.symbols[place], counts
 
 
-def training_windows(symbols: np.ndarray, starts: np.ndarray, before: int, phase: np.ndarray,
-                     every: int) -> np.ndarray:
-    """One window in ``every``, as ``train`` takes them; ``phase`` says per text which."""
-    texts = Texts(symbols, starts, before, WINDOW)
-    seen, wanted, counts = texts.part(np.flatnonzero((phase[texts.text] + texts.nth) % every == 0))
+def training_windows(symbols: np.ndarray, starts: np.ndarray, before: int) -> np.ndarray:
+    """All windows of the texts, as ``train`` takes them: every symbol is wanted once."""
+    seen, wanted, counts = Texts(symbols, starts, before, WINDOW).part(slice(None))
     return np.column_stack([seen[:, 0], np.where(counts, wanted, -1)])
 
 

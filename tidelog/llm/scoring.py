@@ -2,10 +2,10 @@
 
 The model is a causal self-attention network on subword ids
 (``tidelog.llm.attention``).  It starts from counts of subwords and of their
-successors over all training documents; its weights are fitted on one window in ``EVERY`` of
-them, in shards: each round every shard takes training steps from the common
-weights, and Spark averages the results.  So the training grows with the corpus
-and no task sees more than one shard.
+successors over all training documents; its weights are fitted on every window of
+them, once each.  The windows are dealt to rounds and, within a round, to shards:
+every shard takes training steps from the common weights, and Spark averages the
+results.  So the training grows with the corpus and no task sees more than one shard.
 
 Beside it stands a base score from smoothed word counts over the same
 documents.  Common words are counted in the task that reads a text; only the
@@ -31,8 +31,7 @@ from tidelog.llm.packing import RANKS_FILE, encoder
 from tidelog.llm.tables import read_table, written
 
 IDS, END_OF_TEXT = 50257, 50256
-EVERY = 16
-SHARD_WINDOWS = 8192
+SHARD_WINDOWS = 32_768
 RATES = (0.01, 0.003)  # one round each
 COMMON_WORDS = 65_536
 BLOCK_IDS = 500_000
@@ -159,23 +158,25 @@ def trained(texts: DataFrame, start: attention.Start, symbols: np.ndarray) -> np
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, ids, starts in id_blocks(batch[1]):
-                phase = np.asarray(batch[0].fill_null(0))[first:first + len(starts)]
-                rows = attention.training_windows(symbols[ids], starts, before, phase, EVERY).astype("<i2")
+            for _, ids, starts in id_blocks(batch[0]):
+                rows = attention.training_windows(symbols[ids], starts, before).astype("<i2")
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], names=["symbols"])
 
-    windows = written(texts.select("doc_id", "ids").mapInArrow(cut, "symbols binary"), "windows")
-    shards = -(-windows.count() // SHARD_WINDOWS)
-    if not shards:
+    # Two bytes an id; a text's last window may be shorter.
+    number = texts.agg(F.sum(F.ceil(F.length("ids") / (2 * attention.WINDOW)))).first()[0]
+    if not number:
         return weights
-    windows = written(windows.withColumn("shard", F.pmod(F.xxhash64("symbols", F.monotonically_increasing_id()), F.lit(shards))),
-                      "shards")
+    rounds = len(RATES)
+    shards = -(-number // (SHARD_WINDOWS * rounds))
+    windows = written(texts.select("ids").mapInArrow(cut, "symbols binary").withColumn(
+        "shard", F.pmod(F.xxhash64("symbols", F.monotonically_increasing_id()), F.lit(shards * rounds))), "windows")
     for turn, rate in enumerate(RATES):
-        results = windows.groupBy("shard").applyInArrow(
+        results = windows.filter(F.col("shard") % rounds == turn).groupBy("shard").applyInArrow(
             shard_step(weights, start, rate, turn), "part int, weights array<double>, rows double")
         means = results.groupBy("part").agg(vector_to_array(
             Summarizer.mean(array_to_vector("weights"), F.col("rows"))).alias("mean"))
-        weights = np.concatenate([np.array(r["mean"]) for r in means.orderBy("part").collect()])
+        # A few windows may all fall to one round.
+        weights = np.concatenate([np.array(r["mean"]) for r in means.orderBy("part").collect()] or [weights])
     return weights.astype(np.float32)
 
 
