@@ -46,6 +46,18 @@ def test_only_touched_buckets_are_rewritten(spark, tmp_path):
     assert table.read().count() == 39
 
 
+def test_a_bucket_is_one_file_without_adaptive_execution(spark, tmp_path):
+    # Streams with state in Spark write their tables so.
+    table = BucketTable(spark, str(tmp_path), TOTALS, hash_bucket("word", buckets=4))
+    found = spark.range(400).select(F.col("id").cast("string").alias("word"), F.col("id").alias("n")).repartition(8)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table.replace(found, set(), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(table.read().inputFiles()) == 4 and table.read().count() == 400
+
+
 def test_a_table_deletes_only_what_it_wrote(spark, tmp_path):
     BucketTable(spark, str(tmp_path), TOTALS, hash_bucket("word")).replace(
         spark.createDataFrame([("old", 1)], TOTALS), set(), 0)
