@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.sources.buckets import BucketTable, hash_bucket, range_bucket
-from tidelog.streaming import runs
+from tidelog.streaming import profiles, runs
 from tidelog.streaming.runs import SeenPositions
 
 TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
@@ -95,3 +95,22 @@ def test_positions_count_per_partition(spark, tmp_path):
     seen.add(spark.createDataFrame([(0, 1), (1, 2)], "partition int, seq long"), 0)
     batch = spark.createDataFrame([(0, 1), (0, 2), (1, 1), (1, 2)], "partition int, seq long")
     assert rows(seen.new(batch, 1)) == [(0, 2), (1, 1)]
+
+
+def test_known_buckets_are_not_looked_up_again(spark, tmp_path, monkeypatch):
+    table = BucketTable(spark, str(tmp_path / "many"), TOTALS, hash_bucket("word"))
+    changes = spark.createDataFrame([("a", 1), ("b", 2)], TOTALS)
+    buckets = table.touched(changes)
+    monkeypatch.setattr(type(changes), "collect", None)  # no job may look for buckets now
+    table.merge(changes, ["word"], [F.sum("n").alias("n")], 0, buckets)
+    single = BucketTable(spark, str(tmp_path / "one"), TOTALS, 0)
+    single.merge(changes, ["word"], [F.sum("n").alias("n")], 0)
+    monkeypatch.undo()
+    assert rows(table.read()) == rows(single.read()) == [("a", 1), ("b", 2)]
+
+
+def test_few_rows_far_apart_are_one_block(spark):
+    far = spark.range(6).select((F.col("id") * 10 ** 12).alias("seq"), F.lit("ann").alias("key"), F.col("id").cast("string").alias("value"))
+    found = profiles._as_of(far.filter("value % 2 = 1"), far.filter("value % 2 = 0"))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 3
